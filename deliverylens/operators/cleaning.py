@@ -149,15 +149,22 @@ def category_median_imputation(products: DataFrame) -> DataFrame:
     """Fill missing product sizes with the median of the product's category,
     falling back to the median over all products.
 
-    Both medians are exact.  The category medians are a small table (one row
-    per category) joined back on the category; the global medians are one
-    broadcast row.
+    Both medians are exact and taken over the stored values.  The category
+    medians are a small table (one row per category) joined back on the
+    category; the global medians are one broadcast row.
     """
     cols = PRODUCT_SIZE_COLUMNS
     base = products.select("product_id", "product_category_name", *cols)
-    by_category = impute_group_median(base, "product_category_name", cols)
-    return impute_global_median(by_category, cols).select(
-        "product_id", "product_category_name", *cols
+    by_category = group_medians(base, "product_category_name", cols).select(
+        F.col("product_category_name").alias("_category"),
+        *[F.col(f"_median_{c}").alias(f"_cat_{c}") for c in cols],
+    )
+    overall = base.agg(*[F.median(c).alias(f"_all_{c}") for c in cols])
+    joined = base.join(by_category, base["product_category_name"] == by_category["_category"], "left")
+    joined = joined.crossJoin(F.broadcast(overall))
+    return joined.select(
+        "product_id", "product_category_name",
+        *[F.coalesce(F.col(c), F.col(f"_cat_{c}"), F.col(f"_all_{c}")).alias(c) for c in cols],
     )
 
 

@@ -15,7 +15,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from deliverylens.plans import facts
+from deliverylens.plans import facts, marts
 from deliverylens.plans.store import Layer, LayerStore, input_fingerprint
 from deliverylens.sources.raw import RAW_SCHEMAS, load_raw_tables, table_path
 
@@ -80,3 +80,19 @@ def standard_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The written standard fact for the raw tables under ``data_dir``."""
     store = LayerStore(spark)
     return store.read(fact_layer(spark, data_dir, "standard", store))
+
+
+MARTS = {"orders_master": marts.orders_master, "aggregated_summary": marts.aggregated_summary}
+
+
+def mart_layer(spark: SparkSession, data_dir: str, name: str,
+               store: LayerStore | None = None) -> Layer:
+    """Export a BI extract of the standard fact as CSV with title-case headers."""
+    store = store or LayerStore(spark)
+    fact = fact_layer(spark, data_dir, "standard", store)
+    version = Path(fact.path).parent.name.removeprefix("v=")
+    return store.ensure(
+        name, version,
+        lambda: marts.with_title_headers(MARTS[name](store.read(fact))),
+        fmt="csv", options=marts.CSV_OPTIONS,
+    )

@@ -19,12 +19,21 @@ def load_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 
+def _chain(views: str, query_sql: str) -> str:
+    """Prefix ``views`` (CTE definitions) to a query, merging its own WITH."""
+    body = query_sql.lstrip()
+    if body[:5].upper() == "WITH ":
+        return f"WITH {views},\n{body[5:]}"
+    return f"WITH {views}\n{body}"
+
+
 def over_merged(query_sql: str) -> str:
-    return f"WITH merged AS (\n{load_sql('merged_orders')}\n)\n{query_sql}"
+    return _chain(f"merged AS (\n{load_sql('merged_orders')}\n)", query_sql)
 
 
 def over_fact(query_sql: str) -> str:
-    return (
-        f"WITH merged AS (\n{load_sql('merged_orders')}\n),\n"
-        f"fact AS (\n{load_sql('standard_fact')}\n)\n{query_sql}"
+    views = (
+        f"merged AS (\n{load_sql('merged_orders')}\n),\n"
+        f"fact AS (\n{load_sql('standard_fact')}\n)"
     )
+    return _chain(views, query_sql)

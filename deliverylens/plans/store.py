@@ -46,9 +46,22 @@ def shared_root(spark: SparkSession) -> str:
     return f"{warehouse.rstrip('/')}/deliverylens_checkpoints"
 
 
+_FINGERPRINTS: dict[tuple, str] = {}
+_FINISHED: dict[str, Layer] = {}
+
+
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """Fingerprint of the files behind ``paths``: their names, sizes and
-    modification times, read from the file metadata (no column data)."""
+    modification times, read from the file metadata (no column data).
+
+    Within one process the result is remembered per listed file set (the
+    listing itself runs no job); Spark writers never reuse a file name, so a
+    rewritten input changes the set and is fingerprinted again.
+    """
+    listing = tuple(tuple(sorted(spark.read.parquet(p).inputFiles())) for p in paths)
+    memo_key = (salt, tuple(paths), listing)
+    if memo_key in _FINGERPRINTS:
+        return _FINGERPRINTS[memo_key]
     frames = [
         spark.read.parquet(p).select(
             F.lit(p).alias("input"),
@@ -66,7 +79,8 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     for entry in files:
         digest.update("\x1f".join(entry).encode())
         digest.update(b"\x1e")
-    return digest.hexdigest()[:16]
+    _FINGERPRINTS[memo_key] = digest.hexdigest()[:16]
+    return _FINGERPRINTS[memo_key]
 
 
 @dataclass
@@ -134,10 +148,13 @@ class LayerStore:
         """Return the finished layer, building it with ``build()`` if needed."""
         key = self.layer_dir(layer, version)
         with _lock_for(key):
+            if key in _FINISHED:
+                return _FINISHED[key]
             done = self.completed(layer, version)
-            if done is not None:
-                return done
-            return self.write(build(), layer, version, fmt, partition_by, options)
+            if done is None:
+                done = self.write(build(), layer, version, fmt, partition_by, options)
+            _FINISHED[key] = done
+            return done
 
     def read(self, layer: Layer, fmt: str = "parquet") -> DataFrame:
         return self.spark.read.format(fmt).load(layer.path)
