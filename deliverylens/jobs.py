@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.functions.columns import try_parse_timestamp
-from deliverylens.operators import cleaning, hypothesis, metrics, ranking
+from deliverylens.operators import approx, cleaning, hypothesis, metrics, quality, ranking, regional, risk_model
 from deliverylens.operators.joins import geo_centroids as _geo_centroids
 from deliverylens.operators.joins import translate_categories
-from deliverylens.plans import layers, marts
+from deliverylens.plans import facts, layers, marts, report
 from deliverylens.plans.store import LayerStore
-from deliverylens.sources.raw import ORDER_TIMESTAMPS, read_table
+from deliverylens.sources import csv_files
+from deliverylens.sources.raw import ORDER_TIMESTAMPS, read_table, schema_of, table_path
+from deliverylens.streaming import running_kpis
 
 
 def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,3 +408,117 @@ SELECT order_id, count(*)::BIGINT AS reviews, count(review_score)::BIGINT AS sco
        max(strptime(review_creation_date, '%Y-%m-%d %H:%M:%S')) AS latest_review_date
 FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY 1
 """
+
+
+# --- approximate variants -------------------------------------------------------------
+
+def approx_trim_quantile(spark, data_dir):
+    """The 0.995 cut on delivery days with a quantile sketch."""
+    merged = merged_orders(spark, data_dir)
+    items = cleaning.dedupe_latest_review(cleaning.add_lead_times(facts.delivered_rows(merged)))
+    return approx.approx_trim_quantile(items)
+
+
+def approx_state_coordinate_medians(spark, data_dir):
+    delivered = cleaning.filter_delivered(merged_orders(spark, data_dir))
+    return approx.approx_state_coordinate_medians(delivered)
+
+
+def approx_distinct_buyers(spark, data_dir):
+    return approx.approx_distinct_buyers(_fact(spark, data_dir))
+
+
+# --- layers written for downstream readers ---------------------------------------------
+
+def write_fact_by_year(spark, data_dir):
+    """Write the fact with one folder per purchase year; rows per year written."""
+    store = LayerStore(spark)
+    layer = layers.fact_by_year_layer(spark, data_dir, store)
+    written = spark.read.parquet(layer.path)
+    return written.groupBy(F.col("order_year").cast("int").alias("order_year")).agg(
+        F.count(F.lit(1)).alias("rows")
+    )
+
+
+def raw_to_marts_refresh(spark, data_dir):
+    """Run raw -> merged -> fact -> both extracts, resuming after a stop."""
+    done = layers.refresh_marts(spark, data_dir)
+    return spark.createDataFrame([(d.name, d.rows) for d in done], "layer string, rows bigint")
+
+
+def csv_round_trip(spark, data_dir):
+    """Export the reviews as the raw CSV format and read them back by header."""
+    store = LayerStore(spark)
+    version = layers.raw_version(spark, data_dir, ["order_reviews"])
+    exported = store.ensure(
+        "reviews_csv", version, lambda: read_table(spark, data_dir, "order_reviews"),
+        fmt="csv", options=csv_files.WRITE_OPTIONS, read_options=csv_files.READ_OPTIONS,
+    )
+    return csv_files.read_csv(spark, exported.path, schema_of("order_reviews"),
+                              timestamp_cols=("review_creation_date", "review_answer_timestamp"))
+
+
+def validate_raw_inputs(spark, data_dir):
+    """Rule-breaking row counts per raw table, with the rows quarantined."""
+    store = LayerStore(spark)
+    version = layers.raw_version(spark, data_dir, layers.ALL_TABLES)
+    tables = {t: read_table(spark, data_dir, t) for t in layers.ALL_TABLES}
+    quarantine = store.ensure(
+        "quarantine", version, lambda: quality.broken_rows(tables), partition_by=["table_name", "rule"]
+    )
+    return quality.rule_report(spark, store.read(quarantine))
+
+
+# --- streams ------------------------------------------------------------------------
+
+def _stream_dirs(spark, data_dir, name, tables):
+    store = LayerStore(spark)
+    version = layers.raw_version(spark, data_dir, tables)
+    base = f"{store.root}/streams/{name}/v={version}"
+    return f"{base}/checkpoint", f"{base}/output"
+
+
+def streaming_daily_late_rate(spark, data_dir):
+    """Running late rate per purchase day, fed by the orders table as a stream."""
+    ck, out = _stream_dirs(spark, data_dir, "daily_late_rate", ["shop_orders"])
+    return running_kpis.daily_late_rate(spark, table_path(data_dir, "shop_orders"), ck, out)
+
+
+def streaming_seller_scorecard(spark, data_dir):
+    """Running per-seller item and late-item counts, items streaming in."""
+    ck, out = _stream_dirs(spark, data_dir, "seller_scorecard", ["order_items", "shop_orders"])
+    orders = read_table(spark, data_dir, "shop_orders")
+    return running_kpis.seller_scorecard(spark, table_path(data_dir, "order_items"), orders, ck, out)
+
+
+def streaming_latest_review(spark, data_dir):
+    """The current latest review per order as reviews stream in."""
+    ck, out = _stream_dirs(spark, data_dir, "latest_review", ["order_reviews"])
+    return running_kpis.latest_review(spark, table_path(data_dir, "order_reviews"), ck, out)
+
+
+# --- model, index, post-hoc test, report ---------------------------------------------
+
+def late_delivery_risk_model(spark, data_dir):
+    """Train on delivered items, score the items of open orders."""
+    return risk_model.score_open_orders(_fact(spark, data_dir), merged_orders(spark, data_dir))
+
+
+def regional_risk_index(spark, data_dir):
+    return regional.regional_risk_index(_fact(spark, data_dir))
+
+
+def tukey_state_pairs(spark, data_dir):
+    return hypothesis.tukey_pairs(_fact(spark, data_dir))
+
+
+def findings_report(spark, data_dir):
+    return report.findings_report(_fact(spark, data_dir))
+
+
+CSV_ROUND_TRIP_SQL = """
+SELECT review_id, order_id, review_score, review_comment_title, review_comment_message,
+       strptime(review_creation_date, '%Y-%m-%d %H:%M:%S') AS review_creation_date,
+       strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') AS review_answer_timestamp
+FROM order_reviews
+"""

@@ -8,8 +8,14 @@ single row.  Values are never collected.  p-values come from
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from deliverylens.functions.distributions import chi2_upper_p, f_upper_p, t_two_sided_p
 from deliverylens.operators.joins import keep_top_groups
@@ -206,3 +212,78 @@ SELECT n, CASE WHEN n >= 2 AND vx > 0 THEN c / vx END AS slope,
        CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN c * c / (vx * vy) END AS r_squared
 FROM s
 """
+
+
+def studentized_range_sf(q: np.ndarray, k: np.ndarray, df: np.ndarray) -> np.ndarray:
+    """P(Q >= q) for the studentized range of ``k`` means with ``df`` degrees
+    of freedom, by Gauss-Legendre quadrature of its integral form.
+
+    P(Q < q) = integral over s of f_s(s) * R(q s), where s ~ sqrt(chi2_df / df)
+    and R(w) = k * integral over z of phi(z) (Phi(z) - Phi(z - w))^(k-1).
+    """
+    z_nodes, z_weights = np.polynomial.legendre.leggauss(160)
+    z = 8.0 * z_nodes
+    zw = 8.0 * z_weights
+    phi = np.exp(-0.5 * z * z) / np.sqrt(2 * np.pi)
+    cdf = np.frompyfunc(lambda x: 0.5 * math.erfc(-x / math.sqrt(2.0)), 1, 1)
+    big_phi_z = cdf(z).astype(float)
+    s_nodes, s_weights = np.polynomial.legendre.leggauss(160)
+    out = np.empty(len(q))
+    for i, (qi, ki, di) in enumerate(zip(q, k, df)):
+        if not (np.isfinite(qi) and qi >= 0 and ki >= 2 and di >= 1):
+            out[i] = np.nan
+            continue
+        spread = 12.0 / math.sqrt(2.0 * di)
+        lo, hi = max(0.0, 1.0 - spread), 1.0 + spread
+        s = 0.5 * (hi - lo) * s_nodes + 0.5 * (hi + lo)
+        sw = 0.5 * (hi - lo) * s_weights
+        log_f = (math.log(2.0) + (di / 2) * math.log(di / 2) - math.lgamma(di / 2)
+                 + (di - 1) * np.log(s) - di * s * s / 2)
+        w = qi * s
+        inner = cdf(z[None, :] - w[:, None]).astype(float)
+        band = np.clip(big_phi_z[None, :] - inner, 0.0, 1.0)
+        r = ki * (band ** (ki - 1) * phi[None, :] * zw[None, :]).sum(axis=1)
+        out[i] = min(1.0, max(0.0, 1.0 - float((np.exp(log_f) * r * sw).sum())))
+    return out
+
+
+@F.pandas_udf(DoubleType())
+def _tukey_p(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
+    return pd.Series(studentized_range_sf(q.to_numpy(float), k.to_numpy(float), df.to_numpy(float)))
+
+
+def tukey_pairs(df: DataFrame, group: str = "seller_state", value: str = "delivery_delay",
+                top: int = 5, alpha: float = 0.05) -> DataFrame:
+    """Tukey-Kramer post-hoc comparison of group means after the ANOVA.
+
+    The groups are the ``top`` most frequent values of ``group``; the pair
+    table therefore has at most top * (top - 1) / 2 rows, and only the
+    p-value of the studentized range runs in Python, on those rows.
+    """
+    g = group_summaries(keep_top_groups(df, group, top), group, value)
+    w = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    g = g.withColumns(
+        {
+            "_k": F.count(F.lit(1)).over(w),
+            "_df": F.sum("n").over(w) - F.count(F.lit(1)).over(w),
+            "_ssw": F.sum("ss").over(w),
+        }
+    )
+    a = g.select(*[F.col(c).alias(f"a_{c}") for c in g.columns])
+    b = g.select(*[F.col(c).alias(f"b_{c}") for c in g.columns])
+    pairs = a.join(F.broadcast(b), F.col(f"a_{group}") < F.col(f"b_{group}"))
+    msw = F.try_divide(F.col("a__ssw"), F.col("a__df"))
+    se = F.sqrt(msw / 2 * (1.0 / F.col("a_n") + 1.0 / F.col("b_n")))
+    diff = F.col("a_mean") - F.col("b_mean")
+    q = F.when(se > 0, F.abs(diff) / se)
+    out = pairs.select(
+        F.col(f"a_{group}").alias("group_a"), F.col(f"b_{group}").alias("group_b"),
+        F.col("a_mean").alias("mean_a"), F.col("b_mean").alias("mean_b"),
+        diff.alias("mean_diff"), se.alias("std_error"), q.alias("q_statistic"),
+        F.col("a__k").cast("int").alias("groups"), F.col("a__df").cast("bigint").alias("df"),
+    )
+    out = out.withColumn(
+        "p_value",
+        F.when(F.col("q_statistic").isNotNull(), _tukey_p(F.col("q_statistic"), F.col("groups"), F.col("df"))),
+    )
+    return out.withColumn("reject", F.coalesce(F.col("p_value") < alpha, F.lit(False)))

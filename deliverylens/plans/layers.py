@@ -94,5 +94,62 @@ def mart_layer(spark: SparkSession, data_dir: str, name: str,
     return store.ensure(
         name, version,
         lambda: marts.with_title_headers(MARTS[name](store.read(fact))),
-        fmt="csv", options=marts.CSV_OPTIONS,
+        fmt="csv", options=marts.CSV_OPTIONS, read_options={**marts.CSV_OPTIONS, "multiLine": "true"},
     )
+
+
+def fact_version(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> tuple[Layer, str]:
+    store = store or LayerStore(spark)
+    fact = fact_layer(spark, data_dir, "standard", store)
+    return fact, Path(fact.path).parent.name.removeprefix("v=")
+
+
+def refresh_marts(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> list[Layer]:
+    """Raw tables -> merged -> standard fact -> both BI extracts, in order.
+
+    Each layer reads the written output of the one before.  Layers whose
+    output for the current inputs is complete are skipped, so a rerun after
+    a stop resumes where it stopped; changed inputs give new versions and
+    every layer is rebuilt.
+    """
+    store = store or LayerStore(spark)
+    merged = merged_layer(spark, data_dir, store)
+    fact = fact_layer(spark, data_dir, "standard", store)
+    master = mart_layer(spark, data_dir, "orders_master", store)
+    summary = mart_layer(spark, data_dir, "aggregated_summary", store)
+    return [
+        Layer("merged", merged.path, merged.rows),
+        Layer("fact", fact.path, fact.rows),
+        Layer("orders_master", master.path, master.rows),
+        Layer("aggregated_summary", summary.path, summary.rows),
+    ]
+
+
+def fact_by_year_layer(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> Layer:
+    """The standard fact written with one folder per purchase year."""
+    from pyspark.sql import functions as F
+
+    store = store or LayerStore(spark)
+    fact, version = fact_version(spark, data_dir, store)
+    return store.ensure(
+        "fact_by_year", version,
+        lambda: store.read(fact).withColumn("order_year", F.year("order_purchase_timestamp")),
+        partition_by=["order_year"],
+    )
+
+
+# Reference SQL over the views ``merged`` and ``fact``.
+FACT_BY_YEAR_SQL = """
+SELECT year(order_purchase_timestamp)::INT AS order_year, count(*)::BIGINT AS rows FROM fact GROUP BY 1
+"""
+
+REFRESH_COUNTS_SQL = """
+SELECT 'merged' AS layer, (SELECT count(*) FROM merged)::BIGINT AS rows
+UNION ALL SELECT 'fact', (SELECT count(*) FROM fact)::BIGINT
+UNION ALL SELECT 'orders_master', least(30000, (SELECT count(*) FROM fact))::BIGINT
+UNION ALL SELECT 'aggregated_summary', (
+    SELECT count(*) FROM (SELECT DISTINCT seller_state, customer_state, year(order_purchase_timestamp),
+                                 quarter(order_purchase_timestamp), seller_id
+                          FROM fact WHERE seller_state IS NOT NULL AND customer_state IS NOT NULL
+                                      AND seller_id IS NOT NULL))::BIGINT
+"""

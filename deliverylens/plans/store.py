@@ -121,7 +121,8 @@ class LayerStore:
         return Layer(layer, self.data_path(layer, version), int(rows[0]["rows"]))
 
     def write(self, df: DataFrame, layer: str, version: str, fmt: str = "parquet",
-              partition_by: list[str] | None = None, options: dict | None = None) -> Layer:
+              partition_by: list[str] | None = None, options: dict | None = None,
+              read_options: dict | None = None) -> Layer:
         """Write ``df`` as the layer's data (replacing partial files), then its
         manifest with the written row count."""
         path = self.data_path(layer, version)
@@ -132,7 +133,7 @@ class LayerStore:
             writer = writer.option(k, v)
         writer.save(path)
         reader = self.spark.read.format(fmt)
-        for k, v in (options or {}).items():
+        for k, v in (read_options if read_options is not None else options or {}).items():
             reader = reader.option(k, v)
         rows = reader.load(path).count()
         (
@@ -144,7 +145,8 @@ class LayerStore:
         return Layer(layer, path, rows)
 
     def ensure(self, layer: str, version: str, build, fmt: str = "parquet",
-               partition_by: list[str] | None = None, options: dict | None = None) -> Layer:
+               partition_by: list[str] | None = None, options: dict | None = None,
+               read_options: dict | None = None) -> Layer:
         """Return the finished layer, building it with ``build()`` if needed."""
         key = self.layer_dir(layer, version)
         with _lock_for(key):
@@ -152,7 +154,7 @@ class LayerStore:
                 return _FINISHED[key]
             done = self.completed(layer, version)
             if done is None:
-                done = self.write(build(), layer, version, fmt, partition_by, options)
+                done = self.write(build(), layer, version, fmt, partition_by, options, read_options)
             _FINISHED[key] = done
             return done
 
