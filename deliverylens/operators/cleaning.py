@@ -113,8 +113,14 @@ def dedupe_latest_review(df: DataFrame, date_col: str = "review_creation_date")
     already hash-partition on, so it adds no shuffle; Spark plans the
     ``rank = 1`` filter as a per-group limit.
     """
+    # Two rows of one review id and date can still differ (a repeated review
+    # with its score missing): the scored, later-answered one wins, so the
+    # pick never depends on row order.
     w = Window.partitionBy(*FACT_KEY).orderBy(
-        F.col(date_col).desc_nulls_first(), F.col("review_id").desc_nulls_last()
+        F.col(date_col).desc_nulls_first(),
+        F.col("review_id").desc_nulls_last(),
+        F.col("review_score").desc_nulls_last(),
+        F.col("review_answer_timestamp").desc_nulls_last(),
     )
     return (
         df.withColumn("_pick", F.row_number().over(w))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens.plans import facts, marts
 from deliverylens.plans.store import Layer, LayerStore, input_fingerprint
-from deliverylens.sources.raw import RAW_SCHEMAS, load_raw_tables, table_path
+from deliverylens.sources.raw import RAW_SCHEMAS, load_raw_tables, schema_of, table_path
 
 ALL_TABLES = list(RAW_SCHEMAS)
 LEAN_TABLES = [
@@ -38,7 +38,8 @@ def code_version() -> str:
 
 def raw_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
     paths = [table_path(data_dir, t) for t in tables]
-    return input_fingerprint(spark, paths, salt=code_version() + "|" + ",".join(tables))
+    schemas = [schema_of(t) for t in tables]
+    return input_fingerprint(spark, paths, salt=code_version() + "|" + ",".join(tables), schemas=schemas)
 
 
 def _skip_delivered_stage(store: LayerStore, version: str):

@@ -24,6 +24,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
@@ -50,7 +51,8 @@ _FINGERPRINTS: dict[tuple, str] = {}
 _FINISHED: dict[str, Layer] = {}
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
+def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "",
+                      schemas: list[StructType] | None = None) -> str:
     """Fingerprint of the files behind ``paths``: their names, sizes and
     modification times, read from the file metadata (no column data).
 
@@ -58,18 +60,20 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     listing itself runs no job); Spark writers never reuse a file name, so a
     rewritten input changes the set and is fingerprinted again.
     """
-    listing = tuple(tuple(sorted(spark.read.parquet(p).inputFiles())) for p in paths)
+    # A declared schema spares reading the Parquet footers just to list files.
+    readers = [spark.read.schema(sc) if sc is not None else spark.read for sc in (schemas or [None] * len(paths))]
+    listing = tuple(tuple(sorted(r.parquet(p).inputFiles())) for r, p in zip(readers, paths))
     memo_key = (salt, tuple(paths), listing)
     if memo_key in _FINGERPRINTS:
         return _FINGERPRINTS[memo_key]
     frames = [
-        spark.read.parquet(p).select(
+        r.parquet(p).select(
             F.lit(p).alias("input"),
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_size").alias("file_size"),
             F.col("_metadata.file_modification_time").cast("string").alias("mtime"),
         )
-        for p in paths
+        for r, p in zip(readers, paths)
     ]
     meta = frames[0]
     for f in frames[1:]:
