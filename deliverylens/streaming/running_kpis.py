@@ -22,17 +22,17 @@ from deliverylens.functions.columns import count_if, late_flag, pct, try_parse_t
 from deliverylens.sources.raw import schema_of
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read the raw table at ``path`` (one Parquet file, or a folder that new
-    files arrive in) as a stream of its files.
-
-    The path is given as a glob so that a single-file table and a folder of
-    part files are read the same way.
-    """
+def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
+                file_name: str | None = None) -> DataFrame:
+    """Read the raw table as a stream of the Parquet files arriving in
+    ``folder``; with ``file_name``, only files of that name are taken (a
+    table kept as one file beside other tables)."""
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path.rstrip("/") + "*")
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
+    return reader.parquet(folder)
 
 
 def _order_delay(orders: DataFrame) -> DataFrame:
@@ -122,27 +122,28 @@ def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def daily_late_rate(spark: SparkSession, orders_path: str, checkpoint: str, output: str,
-                    files_per_batch: int | None = None) -> DataFrame:
-    run_to_table(daily_late_rate_stream(read_stream(spark, orders_path, "shop_orders", files_per_batch)),
-                 checkpoint, output)
+def daily_late_rate(spark: SparkSession, orders_folder: str, checkpoint: str, output: str,
+                    files_per_batch: int | None = None, file_name: str | None = None) -> DataFrame:
+    orders = read_stream(spark, orders_folder, "shop_orders", files_per_batch, file_name)
+    run_to_table(daily_late_rate_stream(orders), checkpoint, output)
     cur = current_rows(spark, output, ["purchase_date"])
     return cur.select("purchase_date", "delivered_orders", "late_orders",
                       pct("late_orders", "delivered_orders").alias("late_rate_pct"))
 
 
-def seller_scorecard(spark: SparkSession, items_path: str, orders: DataFrame, checkpoint: str, output: str,
-                     files_per_batch: int | None = None) -> DataFrame:
-    stream = seller_scorecard_stream(read_stream(spark, items_path, "order_items", files_per_batch), orders)
+def seller_scorecard(spark: SparkSession, items_folder: str, orders: DataFrame, checkpoint: str, output: str,
+                     files_per_batch: int | None = None, file_name: str | None = None) -> DataFrame:
+    items = read_stream(spark, items_folder, "order_items", files_per_batch, file_name)
+    stream = seller_scorecard_stream(items, orders)
     run_to_table(stream, checkpoint, output)
     cur = current_rows(spark, output, ["seller_id"])
     return cur.select("seller_id", "items", "late_items", pct("late_items", "items").alias("delay_rate_pct"))
 
 
-def latest_review(spark: SparkSession, reviews_path: str, checkpoint: str, output: str,
-                  files_per_batch: int | None = None) -> DataFrame:
-    run_to_table(latest_review_stream(read_stream(spark, reviews_path, "order_reviews", files_per_batch)),
-                 checkpoint, output)
+def latest_review(spark: SparkSession, reviews_folder: str, checkpoint: str, output: str,
+                  files_per_batch: int | None = None, file_name: str | None = None) -> DataFrame:
+    reviews = read_stream(spark, reviews_folder, "order_reviews", files_per_batch, file_name)
+    run_to_table(latest_review_stream(reviews), checkpoint, output)
     cur = current_rows(spark, output, ["order_id"])
     return cur.select(
         "order_id",
