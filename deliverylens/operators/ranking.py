@@ -4,13 +4,14 @@ concentration curves.
 * Top-k lists sort with ``orderBy(...).limit(k)``, which Spark runs as a
   per-partition top-k followed by one merge of at most k rows per partition;
   the rank is numbered on those k rows only.
-* Samples order rows by a salted hash of their key and keep the first n: the
-  same rows on every run and for any partitioning, favouring no value.
+* Samples keep the n rows with the smallest salted hash of their key: the
+  same rows on every run and for any partitioning, favouring no value.  A
+  histogram of hash buckets narrows the rows that are sorted to about n.
 * The seller Pareto curve never sorts all sellers in one task.  Sellers are
   first reduced to a histogram of late counts (one row per distinct count),
-  whose running totals give each count's starting rank; the order among
-  sellers that share a count is numbered inside a window partitioned by that
-  count.
+  whose running totals give each count's starting rank; sellers that share a
+  count are numbered inside sub-groups split by the leading characters of
+  their id, each offset by an ordered histogram of those prefixes.
 """
 
 from __future__ import annotations
@@ -30,10 +31,32 @@ def top_k(df: DataFrame, order: list, k: int, rank_col: str = "rank") -> DataFra
     return ranked.select(rank_col, *[c for c in df.columns])
 
 
+HASH_BUCKET_SHIFT = 44  # 2**20 buckets of the 64-bit hash
+KEY_PREFIX_CHARS = 4  # leading key characters that split a tie group (16**4 for hex ids)
+
+
 def hash_sample(df: DataFrame, key: list[str], n: int, seed: int = 42) -> DataFrame:
-    """Exactly ``min(n, rows)`` rows chosen by a salted hash of ``key``."""
-    h = F.md5(F.concat_ws("\x1f", F.lit(str(seed)), *[F.coalesce(F.col(k).cast("string"), F.lit("\x00")) for k in key]))
-    return df.withColumn("_h", h).orderBy("_h", *key).limit(n).drop("_h")
+    """Exactly ``min(n, rows)`` rows: those with the smallest salted hash of
+    ``key`` (ties by key), the same for any partitioning.
+
+    A plain ``orderBy(hash).limit(n)`` would merge n rows from every input
+    partition in one task.  Instead the hash range is cut into 2**20 buckets,
+    a histogram of bucket counts (at most 2**20 rows) gives the first bucket
+    by which n rows are reached, and only rows up to that bucket (about n
+    plus one bucket) are sorted for the final n.
+    """
+    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in key])
+    hashed = df.withColumns({"_h": h, "_bucket": F.shiftright(h, HASH_BUCKET_SHIFT)})
+    hist = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    upto = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    cut = (
+        hist.withColumn("_cum", F.sum("_n").over(upto))
+        .agg(F.min(F.when(F.col("_cum") >= n, F.col("_bucket"))).alias("_cut"))
+    )
+    candidates = hashed.crossJoin(F.broadcast(cut)).where(
+        F.col("_cut").isNull() | (F.col("_bucket") <= F.col("_cut"))
+    )
+    return candidates.orderBy("_h", *key).limit(n).drop("_h", "_bucket", "_cut")
 
 
 def rolling_mean(df: DataFrame, order_col: str, value_col: str, rows: int = 3,
@@ -81,8 +104,23 @@ def pareto_curve(per_key: DataFrame, key: str, value: str = "late_orders") -> Da
         F.sum("_keys").over(w_all).alias("_n"),
         F.sum("_sum").over(w_all).alias("_total"),
     )
-    within = Window.partitionBy(value).orderBy(key)
-    ranked = per_key.join(starts, value).withColumn("_pos", F.row_number().over(within))
+    # Keys that share a value are numbered in key order.  One value may hold
+    # a large share of all keys (sellers with no late rows), so the key's
+    # leading characters split each value into sub-groups: an ordered prefix
+    # histogram gives each sub-group's offset, and the row number runs only
+    # inside a (value, prefix) sub-group.
+    keyed = per_key.withColumn("_prefix", F.substring(F.col(key).cast("string"), 1, KEY_PREFIX_CHARS))
+    sub = keyed.groupBy(value, "_prefix").agg(F.count(F.lit(1)).alias("_in_prefix"))
+    before_prefix = Window.partitionBy(value).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sub.select(
+        value, "_prefix", F.coalesce(F.sum("_in_prefix").over(before_prefix), F.lit(0)).alias("_prefix_before")
+    )
+    within = Window.partitionBy(value, "_prefix").orderBy(key)
+    ranked = (
+        keyed.join(starts, value)
+        .join(offsets, [value, "_prefix"])
+        .withColumn("_pos", F.col("_prefix_before") + F.row_number().over(within))
+    )
     return ranked.select(
         *per_key.columns,
         (F.col("_keys_before") + F.col("_pos")).cast("int").alias("rank"),

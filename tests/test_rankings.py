@@ -29,8 +29,10 @@ def brute_pareto(per_seller, min_rows=10):
 
 def test_pareto_curve_matches_brute_force_with_many_ties(spark):
     rnd = random.Random(3)
-    per_seller = {f"s{i:03d}": (t, rnd.choice([0, 0, 0, 1, 2, 2, 5, min(t, 9)]))
-                  for i, t in enumerate(rnd.choice([5, 10, 12, 30]) for _ in range(120))}
+    # Ids share a few leading characters, so tie groups span several prefixes.
+    ids = [rnd.choice(["0000", "00", "0001", "ffff", "f"]) + f"{rnd.getrandbits(16):04x}" for _ in range(160)]
+    per_seller = {sid: (t, rnd.choice([0, 0, 0, 1, 2, 2, 5, min(t, 9)]))
+                  for sid, t in zip(ids, (rnd.choice([5, 10, 12, 30]) for _ in ids))}
     got = {r["seller_id"]: r for r in ranking.seller_pareto_curve(fact_rows(spark, per_seller)).collect()}
     want = brute_pareto(per_seller)
     assert set(got) == set(want)
@@ -71,6 +73,13 @@ def test_hash_sample_is_stable_across_partitionings(spark):
     assert ranking.hash_sample(df, ["k"], 5000).count() == 2000
 
 
+def test_hash_sample_keeps_the_smallest_hashes(spark):
+    df = spark.range(3000).select(F.col("id").cast("string").alias("k"))
+    hashes = df.select("k", F.xxhash64(F.lit(42), F.col("k")).alias("h")).collect()
+    want = {k for _, k in sorted((h, k) for k, h in hashes)[:700]}
+    assert {r["k"] for r in ranking.hash_sample(df, ["k"], 700).collect()} == want
+
+
 def test_top_k_ranks_with_key_tie_break(spark):
     df = spark.createDataFrame([("b", 3), ("a", 3), ("c", 5), ("d", 1)], "k string, n int")
     got = [(r["rank"], r["k"]) for r in ranking.top_k(df, [F.desc("n"), F.asc("k")], 3).orderBy("rank").collect()]
