@@ -331,7 +331,7 @@ def summary_rollups(spark, data_dir):
 
 
 
-# Reference SQL of the ranked views, over the view ``fact``.
+# SQL statements of the ranked views and the raw-table jobs, for tests.
 TOP_WORST_STATES_SQL = """
 SELECT row_number() OVER (ORDER BY raw_delay DESC, seller_state)::INT AS rank, seller_state, total_orders,
        avg_delay, late_rate_pct, avg_distance_km

@@ -139,7 +139,7 @@ def fact_by_year_layer(spark: SparkSession, data_dir: str, store: LayerStore | N
     )
 
 
-# Reference SQL over the views ``merged`` and ``fact``.
+# SQL statements of the results, over the views ``merged`` and ``fact``.
 FACT_BY_YEAR_SQL = """
 SELECT year(order_purchase_timestamp)::INT AS order_year, count(*)::BIGINT AS rows FROM fact GROUP BY 1
 """

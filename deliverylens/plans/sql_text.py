@@ -1,4 +1,4 @@
-"""Reference SQL texts that state what the layers hold, for checking the
+"""SQL texts that state what the layers hold, for checking the
 DataFrame plans against an independent SQL engine (DuckDB dialect).
 
 ``merged_orders.sql`` reads the raw tables by name; ``standard_fact.sql``
