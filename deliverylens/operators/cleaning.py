@@ -40,6 +40,28 @@ def parse_timestamps(df: DataFrame, cols: list[str], strict: bool = True) -> Dat
     return df.withColumns(exprs)
 
 
+class UnparseableTimestamp(ValueError):
+    """A non-null timestamp text that is not a real 'YYYY-MM-DD HH:MM:SS' time."""
+
+
+def assert_timestamps_parse(df: DataFrame, cols: list[str]) -> None:
+    """Fail when any row of ``df`` holds an unparseable timestamp text.
+
+    Runs one aggregate over the timestamp columns of all rows (before any
+    filter, which Spark would otherwise push below the parse) and brings one
+    offending value per column to the driver.
+    """
+    present = [c for c in cols if c in df.columns]
+    if not present:
+        return
+    first_bad = df.agg(
+        *[F.min(F.when(F.col(c).isNotNull() & try_parse_timestamp(c).isNull(), F.col(c))).alias(c) for c in present]
+    ).first()
+    for c in present:
+        if first_bad[c] is not None:
+            raise UnparseableTimestamp(f"unparseable timestamp in column {c}: {first_bad[c]!r}")
+
+
 def filter_delivered(df: DataFrame) -> DataFrame:
     return df.where(F.col("order_status") == "delivered")
 

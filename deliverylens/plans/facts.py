@@ -32,6 +32,7 @@ from deliverylens.functions.columns import (
 from deliverylens.operators.cleaning import (
     PRODUCT_SIZE_COLUMNS,
     add_lead_times,
+    assert_timestamps_parse,
     dedupe_latest_review,
     drop_review_text,
     filter_delivered,
@@ -76,8 +77,16 @@ def merged_orders(tables: dict[str, DataFrame]) -> DataFrame:
 
 def delivered_rows(merged: DataFrame, strict: bool = True,
                    timestamps: list[str] | None = None) -> DataFrame:
-    """Typed merged rows of delivered orders."""
-    typed = parse_timestamps(merged, timestamps or ALL_TIMESTAMPS, strict=strict)
+    """Typed merged rows of delivered orders.
+
+    Strict parsing checks every merged row first (an eager one-row
+    aggregate), so a malformed text fails the run even on an order that the
+    status filter would drop.
+    """
+    cols = timestamps or ALL_TIMESTAMPS
+    if strict:
+        assert_timestamps_parse(merged, cols)
+    typed = parse_timestamps(merged, cols, strict=strict)
     return filter_delivered(typed)
 
 

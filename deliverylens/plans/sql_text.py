@@ -37,3 +37,9 @@ def over_fact(query_sql: str) -> str:
         f"fact AS (\n{load_sql('standard_fact')}\n)"
     )
     return _chain(views, query_sql)
+
+
+def fact_variant(name: str) -> str:
+    """A whole statement selecting the rows of a fact variant
+    ('standard_fact', 'imputed_fact' or 'lean_fact')."""
+    return _chain(f"merged AS (\n{load_sql('merged_orders')}\n)", f"SELECT * FROM (\n{load_sql(name)}\n)")

@@ -159,3 +159,20 @@ def test_keep_top_groups_breaks_ties_by_key(spark):
     got = sorted(r[0] for r in keep_top_groups(df, "k", 2).collect())
     assert got == ["a", "a", "c", "c"]
 
+
+
+def test_strict_fact_fails_on_a_dropped_order_too(spark):
+    from deliverylens.operators.cleaning import UnparseableTimestamp
+    from deliverylens.plans import facts
+
+    good = "2018-01-01 10:00:00"
+    rows = [("o1", "delivered", good, good, good, "2018-01-05 10:00:00", "2018-01-10 00:00:00"),
+            ("o2", "canceled", good, "2018-13-01 00:00:00", None, None, "2018-01-10 00:00:00")]
+    orders = spark.createDataFrame(
+        rows, "order_id string, order_status string, order_purchase_timestamp string, order_approved_at string, "
+              "order_delivered_carrier_date string, order_delivered_customer_date string, "
+              "order_estimated_delivery_date string")
+    with pytest.raises(UnparseableTimestamp, match="order_approved_at"):
+        facts.delivered_rows(orders, timestamps=["order_purchase_timestamp", "order_approved_at"])
+    lenient = facts.delivered_rows(orders, strict=False, timestamps=["order_approved_at"])
+    assert [r["order_id"] for r in lenient.collect()] == ["o1"]
