@@ -542,8 +542,13 @@ def streaming_daily_late_rate(spark, data_dir):
 def streaming_seller_scorecard(spark, data_dir):
     """Running per-seller item and late-item counts, items streaming in."""
     ck, out = _stream_dirs(spark, data_dir, "seller_scorecard", ["order_items", "shop_orders"])
-    orders = read_table(spark, data_dir, "shop_orders")
-    return running_kpis.seller_scorecard(spark, data_dir, orders, ck, out, file_name="order_items.parquet")
+    store = LayerStore(spark)
+    version = layers.raw_version(spark, data_dir, ["shop_orders"])
+    flags = store.ensure(
+        "order_late_flags", version,
+        lambda: running_kpis.order_late_flags(read_table(spark, data_dir, "shop_orders")),
+    )
+    return running_kpis.seller_scorecard(spark, data_dir, store.read(flags), ck, out, file_name="order_items.parquet")
 
 
 def streaming_latest_review(spark, data_dir):

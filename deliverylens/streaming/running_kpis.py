@@ -64,9 +64,17 @@ def daily_late_rate_stream(orders: DataFrame) -> DataFrame:
     )
 
 
-def seller_scorecard_stream(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """Running item and late-item counts per seller; ``orders`` is a table."""
-    counted_orders = _order_delay(orders).dropDuplicates(["order_id"]).select("order_id", "is_late")
+def order_late_flags(orders: DataFrame) -> DataFrame:
+    """(order_id, is_late) of each delivered order with a delivery time; the
+    static side of the seller stream, worth writing once before the stream
+    starts so that micro-batches join a two-column table."""
+    return _order_delay(orders).dropDuplicates(["order_id"]).select("order_id", "is_late")
+
+
+def seller_scorecard_stream(items: DataFrame, order_flags: DataFrame) -> DataFrame:
+    """Running item and late-item counts per seller; ``order_flags`` is a
+    table from ``order_late_flags``."""
+    counted_orders = order_flags
     distinct_items = items.select("order_id", "order_item_id", "seller_id").dropDuplicates(
         ["order_id", "order_item_id"]
     )
@@ -131,10 +139,10 @@ def daily_late_rate(spark: SparkSession, orders_folder: str, checkpoint: str, ou
                       pct("late_orders", "delivered_orders").alias("late_rate_pct"))
 
 
-def seller_scorecard(spark: SparkSession, items_folder: str, orders: DataFrame, checkpoint: str, output: str,
+def seller_scorecard(spark: SparkSession, items_folder: str, order_flags: DataFrame, checkpoint: str, output: str,
                      files_per_batch: int | None = None, file_name: str | None = None) -> DataFrame:
     items = read_stream(spark, items_folder, "order_items", files_per_batch, file_name)
-    stream = seller_scorecard_stream(items, orders)
+    stream = seller_scorecard_stream(items, order_flags)
     run_to_table(stream, checkpoint, output)
     cur = current_rows(spark, output, ["seller_id"])
     return cur.select("seller_id", "items", "late_items", pct("late_items", "items").alias("delay_rate_pct"))

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from conftest import duck
-from deliverylens.sources.raw import read_table, table_path
+from deliverylens.sources.raw import read_table
 from deliverylens.streaming import running_kpis
 from helpers import assert_same_rows
 
@@ -54,8 +54,8 @@ def test_seller_scorecard_stream_matches_batch(spark, small_dir, tmp_path):
     items = read_table(spark, small_dir, "order_items")
     incoming = tmp_path / "items"
     write_in_pieces(items.unionByName(items.limit(30)), str(incoming), 3)
-    orders = spark.read.parquet(table_path(small_dir, "shop_orders"))
-    got = running_kpis.seller_scorecard(spark, str(incoming), orders, str(tmp_path / "ck"), str(tmp_path / "out"),
+    flags = running_kpis.order_late_flags(read_table(spark, small_dir, "shop_orders"))
+    got = running_kpis.seller_scorecard(spark, str(incoming), flags, str(tmp_path / "ck"), str(tmp_path / "out"),
                                         files_per_batch=1)
     expected = duck(small_dir).execute(running_kpis.SELLER_SCORECARD_SQL).fetchall()
     assert_same_rows(got.collect(), expected)
