@@ -280,9 +280,8 @@ def top_one_star_states(spark, data_dir):
 
 def sample_delay_review(spark, data_dir):
     """A repeatable sample of up to 5,000 rows with both a delay and a score."""
-    fact = _fact(spark, data_dir).where(
-        F.col("delivery_delay").isNotNull() & F.col("review_score").isNotNull()
-    ).select("order_id", "order_item_id", "delivery_delay", "review_score")
+    pairs = ["delivery_delay", "review_score"]
+    fact = cleaning.complete_cases(_fact(spark, data_dir), pairs).select("order_id", "order_item_id", *pairs)
     return ranking.hash_sample(fact, ["order_id", "order_item_id"], 5000)
 
 

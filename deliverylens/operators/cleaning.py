@@ -66,6 +66,11 @@ def filter_delivered(df: DataFrame) -> DataFrame:
     return df.where(F.col("order_status") == "delivered")
 
 
+def complete_cases(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows with a value in every one of ``cols``."""
+    return df.dropna(how="any", subset=cols)
+
+
 def drop_review_text(df: DataFrame) -> DataFrame:
     return df.drop(*COMMENT_COLUMNS)
 
@@ -131,9 +136,10 @@ def dedupe_latest_review(df: DataFrame, date_col: str = "review_creation_date")
     """One row per (order_id, order_item_id): the row with the latest review
     date, a null date counting as latest, ties to the largest review_id.
 
-    The window is partitioned by the order key, which the preceding joins
-    already hash-partition on, so it adds no shuffle; Spark plans the
-    ``rank = 1`` filter as a per-group limit.
+    The window is partitioned by the item key, so a group holds only one
+    item's reviews; straight after the joins on ``order_id`` Spark reuses
+    their hash partitioning, and it plans the ``rank = 1`` filter as a
+    per-group limit.
     """
     # Two rows of one review id and date can still differ (a repeated review
     # with its score missing): the scored, later-answered one wins, so the

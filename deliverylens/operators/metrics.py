@@ -681,10 +681,16 @@ FROM grid LEFT JOIN c ON grid.is_bad_review = c.is_bad_review AND grid.is_late =
 
 # --- customers -------------------------------------------------------------------
 
-def customer_frequency(fact: DataFrame) -> DataFrame:
-    """One-time versus repeat customer ids, counting item rows per id."""
+def _orders_counted(distinct_orders: bool):
+    """Rows per customer: item rows (the fact's grain) or distinct orders."""
+    return F.count_distinct("order_id") if distinct_orders else F.count(F.lit(1))
+
+
+def customer_frequency(fact: DataFrame, distinct_orders: bool = False) -> DataFrame:
+    """One-time versus repeat customer ids, counting item rows per id (or
+    distinct orders with ``distinct_orders``)."""
     per = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("n")
+        _orders_counted(distinct_orders).alias("n")
     )
     out = per.agg(
         F.count(F.lit(1)).alias("unique_customers"),
@@ -709,10 +715,12 @@ FROM p
 """
 
 
-def retention_by_lateness(fact: DataFrame) -> DataFrame:
+def retention_by_lateness(fact: DataFrame, distinct_orders: bool = False) -> DataFrame:
+    """Per customer id: any late row, and its rows (or distinct orders); then
+    per late-experience cohort the customers, repeat customers, mean orders."""
     per = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.bool_or("is_late").alias("had_late_experience"),
-        F.count(F.lit(1)).alias("total_orders"),
+        _orders_counted(distinct_orders).alias("total_orders"),
     )
     return per.groupBy("had_late_experience").agg(
         F.count(F.lit(1)).alias("customers"),

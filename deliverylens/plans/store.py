@@ -54,7 +54,7 @@ _FINISHED: dict[str, Layer] = {}
 def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "",
                       schemas: list[StructType] | None = None) -> str:
     """Fingerprint of the files behind ``paths``: their names, sizes and
-    modification times, read from the file metadata (no column data).
+    modification times, read from the file listing (no file data).
 
     Within one process the result is remembered per listed file set (the
     listing itself runs no job); Spark writers never reuse a file name, so a
@@ -66,19 +66,18 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "",
     memo_key = (salt, tuple(paths), listing)
     if memo_key in _FINGERPRINTS:
         return _FINGERPRINTS[memo_key]
+    # The binary-file source lists path, size and modification time of each
+    # file; without its content column it reads no file data.
     frames = [
-        r.parquet(p).select(
-            F.lit(p).alias("input"),
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_size").alias("file_size"),
-            F.col("_metadata.file_modification_time").cast("string").alias("mtime"),
+        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(p).select(
+            F.lit(p).alias("input"), "path", "length", F.col("modificationTime").cast("string")
         )
-        for r, p in zip(readers, paths)
+        for p in paths
     ]
     meta = frames[0]
     for f in frames[1:]:
         meta = meta.unionByName(f)
-    files = sorted(tuple(str(v) for v in r) for r in meta.distinct().collect())
+    files = sorted(tuple(str(v) for v in r) for r in meta.collect())
     digest = hashlib.sha1(salt.encode())
     for entry in files:
         digest.update("\x1f".join(entry).encode())

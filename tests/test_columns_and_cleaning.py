@@ -176,3 +176,18 @@ def test_strict_fact_fails_on_a_dropped_order_too(spark):
         facts.delivered_rows(orders, timestamps=["order_purchase_timestamp", "order_approved_at"])
     lenient = facts.delivered_rows(orders, strict=False, timestamps=["order_approved_at"])
     assert [r["order_id"] for r in lenient.collect()] == ["o1"]
+
+
+def test_repeat_counts_can_use_distinct_orders(spark):
+    from deliverylens.operators import metrics
+
+    fact = spark.createDataFrame(
+        [("c1", "o1", False), ("c1", "o1", True), ("c2", "o2", False)],
+        "customer_id string, order_id string, is_late boolean",
+    )
+    items = metrics.customer_frequency(fact).first()
+    orders = metrics.customer_frequency(fact, distinct_orders=True).first()
+    assert (items["repeat_customers"], orders["repeat_customers"]) == (1, 0)
+    cohorts = {r["had_late_experience"]: r["avg_orders"]
+               for r in metrics.retention_by_lateness(fact, distinct_orders=True).collect()}
+    assert cohorts == {True: 1.0, False: 1.0}

@@ -160,3 +160,15 @@ def test_refresh_resumes_and_counts(spark, small_dir):
     assert first["fact"] == jobs.cleaned_standard(spark, small_dir).count()
     assert first["merged"] == jobs.merged_orders(spark, small_dir).count()
     assert os.environ.get("TEST_DATA_DIR")
+
+
+def test_findings_report_agrees_with_the_single_findings(spark, small_dir):
+    report = {(r["section"], r["finding"], r["key"]): r["value"] for r in jobs.findings_report(spark, small_dir).collect()}
+    kpi = jobs.overall_late_rate(spark, small_dir).first()
+    assert report[("kpi", "late_rate_pct", None)] == pytest.approx(kpi["late_rate_pct"])
+    for r in jobs.yearly_performance(spark, small_dir).collect():
+        assert report[("trend", "late_rate_pct", str(r["order_year"]))] == pytest.approx(r["late_rate_pct"])
+    welch = jobs.welch_t_test(spark, small_dir).first()
+    assert report[("tests", "p_value", "welch_t_test")] == pytest.approx(welch["p_value"])
+    cut = jobs.seller_pareto_cutoff(spark, small_dir).first()
+    assert report[("pareto", "sellers_for_80", None)] == cut["sellers_for_80"]
