@@ -1,9 +1,9 @@
 """Durable layer store: every pipeline layer is written to the cluster's shared
 checkpoint folder, keyed by a fingerprint of its inputs.
 
-* A layer is complete only when its manifest exists; the manifest is written
-  after the data, so a stop at any point leaves either a whole layer or a
-  layer that is rebuilt (overwriting the partial files) on the next run.
+* A layer is complete only when a manifest exists; the manifest is written
+  after the data, so a stop at any point leaves either a whole layer or an
+  unfinished attempt that no reader takes, and the next run builds anew.
 * Each input version gets its own folder, so a rerun on the same inputs is a
   no-op and a rerun on changed inputs never mixes old and new files.
 * Intermediate results that are read more than once (for example the rows a
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -94,7 +95,17 @@ class Layer:
 
 
 class LayerStore:
-    """Writes layers whole, once per input version, under a shared root."""
+    """Writes layers whole, once per input version, under a shared root.
+
+    Every build attempt writes its own ``data-<id>`` folder and then its own
+    ``_manifest-<id>`` naming that folder and its row count.  A layer is
+    complete when any manifest exists.  Attempts never write to the same
+    place, so concurrent builders (other processes, other drivers) cannot
+    corrupt each other, and an attempt stopped before its manifest leaves
+    nothing that a reader would take.
+    """
+
+    MANIFEST_SCHEMA = "layer string, version string, rows bigint, path string"
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -103,33 +114,30 @@ class LayerStore:
     def layer_dir(self, layer: str, version: str) -> str:
         return f"{self.root}/layers/{layer}/v={version}"
 
-    def data_path(self, layer: str, version: str) -> str:
-        return f"{self.layer_dir(layer, version)}/data"
-
-    def _manifest_path(self, layer: str, version: str) -> str:
-        return f"{self.layer_dir(layer, version)}/_manifest"
-
     def completed(self, layer: str, version: str) -> Layer | None:
         """The finished layer for this version, or None."""
         try:
             rows = (
-                self.spark.read.schema("layer string, version string, rows bigint")
-                .json(self._manifest_path(layer, version))
+                self.spark.read.schema(self.MANIFEST_SCHEMA)
+                .json(f"{self.layer_dir(layer, version)}/_manifest-*")
+                .orderBy("path")
+                .limit(1)
                 .collect()
             )
         except AnalysisException:
             return None
         if not rows:
             return None
-        return Layer(layer, self.data_path(layer, version), int(rows[0]["rows"]))
+        return Layer(layer, rows[0]["path"], int(rows[0]["rows"]))
 
     def write(self, df: DataFrame, layer: str, version: str, fmt: str = "parquet",
               partition_by: list[str] | None = None, options: dict | None = None,
               read_options: dict | None = None) -> Layer:
-        """Write ``df`` as the layer's data (replacing partial files), then its
-        manifest with the written row count."""
-        path = self.data_path(layer, version)
-        writer = df.write.mode("overwrite").format(fmt)
+        """Write ``df`` as a new attempt of the layer, then its manifest with
+        the written row count."""
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{self.layer_dir(layer, version)}/data-{attempt}"
+        writer = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         for k, v in (options or {}).items():
@@ -140,10 +148,10 @@ class LayerStore:
             reader = reader.option(k, v)
         rows = reader.load(path).count()
         (
-            self.spark.createDataFrame([(layer, version, rows)], "layer string, version string, rows bigint")
+            self.spark.createDataFrame([(layer, version, rows, path)], self.MANIFEST_SCHEMA)
             .coalesce(1)
-            .write.mode("overwrite")
-            .json(self._manifest_path(layer, version))
+            .write.mode("errorifexists")
+            .json(f"{self.layer_dir(layer, version)}/_manifest-{attempt}")
         )
         return Layer(layer, path, rows)
 
@@ -166,6 +174,6 @@ class LayerStore:
 
     def stage(self, df: DataFrame, name: str, version: str) -> DataFrame:
         """Write an intermediate result once and read it back (cuts lineage)."""
-        path = f"{self.root}/stage/{name}/v={version}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/stage/{name}/v={version}/{uuid.uuid4().hex[:12]}"
+        df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)

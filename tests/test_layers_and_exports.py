@@ -26,11 +26,21 @@ def test_store_rebuilds_a_layer_whose_manifest_is_missing(spark, tmp_path):
     assert first.rows == 10
     # A stop after the data but before the manifest leaves partial output:
     # simulate it with stray data under a version that has no manifest.
-    spark.range(3).write.parquet(store.data_path("numbers", "v2"))
+    spark.range(3).write.parquet(store.layer_dir("numbers", "v2") + "/data-stopped")
     again = LayerStore(spark, str(tmp_path / "store")).completed("numbers", "v2")
     assert again is None
     rebuilt = store.write(spark.range(7), "numbers", "v2")
     assert rebuilt.rows == 7 and store.read(rebuilt).count() == 7
+    assert store.completed("numbers", "v2").path == rebuilt.path
+
+
+def test_concurrent_attempts_do_not_mix(spark, tmp_path):
+    root = str(tmp_path / "store")
+    a = LayerStore(spark, root).write(spark.range(5), "numbers", "v1")
+    b = LayerStore(spark, root).write(spark.range(5), "numbers", "v1")
+    assert a.path != b.path
+    done = LayerStore(spark, root).completed("numbers", "v1")
+    assert done.path in (a.path, b.path) and spark.read.parquet(done.path).count() == 5
 
 
 def test_fact_by_year_reads_back_whole(spark, small_dir):
@@ -75,7 +85,7 @@ def test_quarantine_holds_the_counted_rows(spark, odd_dir):
     report = {(r["table_name"], r["rule"]): r["broken_rows"] for r in jobs.validate_raw_inputs(spark, odd_dir).collect()}
     store = LayerStore(spark)
     version = layers.raw_version(spark, odd_dir, layers.ALL_TABLES)
-    quarantine = spark.read.parquet(store.data_path("quarantine", version))
+    quarantine = spark.read.parquet(store.completed("quarantine", version).path)
     counted = {(r["table_name"], r["rule"]): r["count"]
                for r in quarantine.groupBy("table_name", "rule").count().collect()}
     assert {k: v for k, v in report.items() if v} == counted
