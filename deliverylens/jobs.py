@@ -584,3 +584,25 @@ SELECT review_id, order_id, review_score, review_comment_title, review_comment_m
        strptime(review_answer_timestamp, '%Y-%m-%d %H:%M:%S') AS review_answer_timestamp
 FROM order_reviews
 """
+
+
+# --- further findings ---------------------------------------------------------------
+
+def route_hotspots(spark, data_dir):
+    """Routes with 50+ item rows and whether their late rate exceeds 25%."""
+    return metrics.route_hotspots(_fact(spark, data_dir))
+
+
+def dispatch_breach_by_state(spark, data_dir):
+    """Per seller state, the share of late deliveries handed to the carrier after 48 hours."""
+    return metrics.dispatch_breach_by_state(_fact(spark, data_dir))
+
+
+def late_rate_by_weekday(spark, data_dir):
+    """Late rate per weekday of purchase."""
+    return metrics.late_rate_by_weekday(_fact(spark, data_dir))
+
+
+def risk_model_holdout(spark, data_dir):
+    """Held-out quality of the late-delivery risk model."""
+    return risk_model.holdout_report(_fact(spark, data_dir))

@@ -879,3 +879,77 @@ SELECT merged_rows, not_delivered_rows, fact_rows, merged_rows - fact_rows AS ro
        first_year, last_year, rows_with_distance, distinct_routes
 FROM m CROSS JOIN f
 """
+
+
+# --- further findings ---------------------------------------------------------------
+
+def route_hotspots(fact: DataFrame, min_rows: int = 50, hot_pct: float = 25.0) -> DataFrame:
+    """Routes with at least ``min_rows`` item rows, their late rate, and
+    whether it exceeds ``hot_pct`` (the regional hotspots of the findings)."""
+    return (
+        fact.where(F.col("shipping_route").isNotNull())
+        .groupBy("shipping_route", "seller_state", "customer_state")
+        .agg(F.count(F.lit(1)).alias("total_orders"), _late().alias("late_orders"))
+        .where(F.col("total_orders") >= min_rows)
+        .withColumn("late_rate_pct", pct("late_orders", "total_orders"))
+        .withColumn("is_hotspot", F.col("late_rate_pct") > hot_pct)
+    )
+
+
+ROUTE_HOTSPOTS_SQL = """
+SELECT shipping_route, seller_state, customer_state, count(*)::BIGINT AS total_orders,
+       count_if(is_late)::BIGINT AS late_orders, count_if(is_late) * 100.0 / count(*) AS late_rate_pct,
+       count_if(is_late) * 100.0 / count(*) > 25 AS is_hotspot
+FROM fact WHERE shipping_route IS NOT NULL GROUP BY 1, 2, 3 HAVING count(*) >= 50
+"""
+
+
+def dispatch_breach_by_state(fact: DataFrame, sla_hours: float = 48.0) -> DataFrame:
+    """Per seller state: late rows with a measured handover, how many of them
+    were handed over after ``sla_hours``, and that share."""
+    h = dispatch_hours()
+    return (
+        fact.where(F.col("seller_state").isNotNull() & F.col("is_late"))
+        .withColumn("_h", h)
+        .where(F.col("_h").isNotNull())
+        .groupBy("seller_state")
+        .agg(
+            F.count(F.lit(1)).alias("late_rows"),
+            count_if(F.col("_h") > sla_hours).alias("late_over_48h"),
+            F.avg("_h").alias("avg_dispatch_hours_late"),
+        )
+        .withColumn("share_late_over_48h_pct", pct("late_over_48h", "late_rows"))
+    )
+
+
+DISPATCH_BREACH_BY_STATE_SQL = """
+WITH m AS (
+    SELECT seller_state, date_diff('second', order_approved_at, order_delivered_carrier_date) / 3600.0 AS h
+    FROM fact WHERE seller_state IS NOT NULL AND is_late
+      AND order_approved_at IS NOT NULL AND order_delivered_carrier_date IS NOT NULL)
+SELECT seller_state, count(*)::BIGINT AS late_rows, count_if(h > 48)::BIGINT AS late_over_48h,
+       avg(h) AS avg_dispatch_hours_late, count_if(h > 48) * 100.0 / count(*) AS share_late_over_48h_pct
+FROM m GROUP BY 1
+"""
+
+
+def late_rate_by_weekday(fact: DataFrame) -> DataFrame:
+    """Late rate per weekday of purchase (1 = Sunday ... 7 = Saturday)."""
+    return (
+        fact.groupBy(
+            F.dayofweek("order_purchase_timestamp").alias("purchase_weekday"),
+            F.date_format("order_purchase_timestamp", "EEEE").alias("weekday_name"),
+        )
+        .agg(F.count(F.lit(1)).alias("total_orders"), _late().alias("late_orders"),
+             F.avg("delivery_delay").alias("avg_delay"))
+        .withColumn("late_rate_pct", pct("late_orders", "total_orders"))
+    )
+
+
+LATE_RATE_BY_WEEKDAY_SQL = """
+SELECT (dayofweek(order_purchase_timestamp) + 1)::INT AS purchase_weekday,
+       dayname(order_purchase_timestamp) AS weekday_name,
+       count(*)::BIGINT AS total_orders, count_if(is_late)::BIGINT AS late_orders,
+       avg(delivery_delay) AS avg_delay, count_if(is_late) * 100.0 / count(*) AS late_rate_pct
+FROM fact GROUP BY 1, 2
+"""

@@ -114,3 +114,31 @@ def score_open_orders(fact: DataFrame, merged: DataFrame, threshold: float = 0.5
         prob.alias("late_probability"),
         (prob >= threshold).alias("predicted_late"),
     )
+
+
+def holdout_report(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42, threshold: float = 0.5) -> DataFrame:
+    """Quality of the risk model on delivered orders held out from training
+    (split by a hash of the order id): area under the ROC and PR curves, and
+    precision and recall at the scoring threshold."""
+    rows = training_rows(fact)
+    bucket = F.abs(F.xxhash64(F.col("order_id"), F.lit(seed))) % 1000
+    cut = int(test_fraction * 1000)
+    train, test = rows.where(bucket >= cut), rows.where(bucket < cut)
+    scored = fit(train).transform(test).withColumn(
+        "_hit", vector_to_array(F.col("probability"))[1] >= threshold
+    )
+    roc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
+    pr = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderPR").evaluate(scored)
+    late = F.col("label") == 1
+    counts = scored.agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        F.count(F.when(late, 1)).alias("test_late_rows"),
+        F.count(F.when(F.col("_hit") & late, 1)).alias("_tp"),
+        F.count(F.when(F.col("_hit"), 1)).alias("_flagged"),
+    )
+    return counts.select(
+        "test_rows", "test_late_rows",
+        F.lit(roc).alias("area_under_roc"), F.lit(pr).alias("area_under_pr"),
+        F.try_divide(F.col("_tp").cast("double"), F.col("_flagged")).alias("precision"),
+        F.try_divide(F.col("_tp").cast("double"), F.col("test_late_rows")).alias("recall"),
+    )
