@@ -52,3 +52,25 @@ def test_fact_chain_has_no_python_and_one_row_broadcasts_only(spark, small_dir,
     assert "CartesianProduct" not in plan
     # The window that keeps the latest review is partitioned by the item key.
     assert re.search(r"Window[^\n]*\n?[^\n]*order_id", plan)
+
+
+def test_fact_does_not_depend_on_partitioning_or_time_zone(spark, small_dir):
+    from helpers import assert_same_rows
+
+    def build():
+        fact = facts.standard_fact(facts.merged_orders(load_raw_tables(spark, small_dir)))
+        return fact.collect()
+
+    before_parts = spark.conf.get("spark.sql.shuffle.partitions")
+    before_zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        first = build()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+        second = build()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before_parts)
+        spark.conf.set("spark.sql.session.timeZone", before_zone)
+    assert_same_rows(first, second)
