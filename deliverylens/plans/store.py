@@ -78,11 +78,15 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "",
     meta = frames[0]
     for f in frames[1:]:
         meta = meta.unionByName(f)
-    files = sorted(tuple(str(v) for v in r) for r in meta.collect())
-    digest = hashlib.sha1(salt.encode())
-    for entry in files:
-        digest.update("\x1f".join(entry).encode())
-        digest.update(b"\x1e")
+    # Combine the per-file entries on the executors with two independent,
+    # order-free hash sums, so the listing itself never reaches the driver.
+    entry = F.concat_ws("\x1f", *[F.col(c).cast("string") for c in meta.columns])
+    sums = meta.agg(
+        F.count(F.lit(1)).alias("files"),
+        F.sum(F.pmod(F.xxhash64(F.lit(1), entry), F.lit(2_147_483_647))).alias("h1"),
+        F.sum(F.pmod(F.xxhash64(F.lit(2), entry), F.lit(2_147_483_629))).alias("h2"),
+    ).first()
+    digest = hashlib.sha1(f"{salt}|{sums['files']}|{sums['h1']}|{sums['h2']}".encode())
     _FINGERPRINTS[memo_key] = digest.hexdigest()[:16]
     return _FINGERPRINTS[memo_key]
 

@@ -182,3 +182,15 @@ def test_findings_report_agrees_with_the_single_findings(spark, small_dir):
     assert report[("tests", "p_value", "welch_t_test")] == pytest.approx(welch["p_value"])
     cut = jobs.seller_pareto_cutoff(spark, small_dir).first()
     assert report[("pareto", "sellers_for_80", None)] == cut["sellers_for_80"]
+
+
+def test_fingerprint_follows_the_input_files(spark, tmp_path):
+    from deliverylens.plans.store import input_fingerprint
+
+    folder = str(tmp_path / "table")
+    spark.range(10).write.parquet(folder)
+    first = input_fingerprint(spark, [folder], salt="t")
+    assert input_fingerprint(spark, [folder], salt="t") == first
+    spark.range(5).write.mode("append").parquet(folder)
+    assert input_fingerprint(spark, [folder], salt="t") != first
+    assert input_fingerprint(spark, [folder], salt="other") != input_fingerprint(spark, [folder], salt="t")
