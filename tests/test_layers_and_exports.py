@@ -194,3 +194,20 @@ def test_fingerprint_follows_the_input_files(spark, tmp_path):
     spark.range(5).write.mode("append").parquet(folder)
     assert input_fingerprint(spark, [folder], salt="t") != first
     assert input_fingerprint(spark, [folder], salt="other") != input_fingerprint(spark, [folder], salt="t")
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_fact_invariants(spark, request, which):
+    data_dir = request.getfixturevalue(which)
+    fact = jobs.cleaned_standard(spark, data_dir)
+    n = fact.count()
+    assert fact.select("order_id", "order_item_id").distinct().count() == n
+    keyed = fact.where(F.col("seller_state").isNotNull() & F.col("customer_state").isNotNull()
+                       & F.col("seller_id").isNotNull())
+    summary_total = jobs.aggregated_summary(spark, data_dir).agg(F.sum("total_orders")).first()[0]
+    assert summary_total == keyed.count()
+    curve = jobs.seller_pareto_curve(spark, data_dir).orderBy(F.desc("rank")).first()
+    assert curve["pct_of_sellers"] == pytest.approx(100.0)
+    assert curve["pct_of_late"] is None or curve["pct_of_late"] == pytest.approx(100.0)
+    by_year = jobs.yearly_performance(spark, data_dir).agg(F.sum("total_orders")).first()[0]
+    assert by_year == n
