@@ -17,7 +17,7 @@ from deliverylens.operators.joins import translate_categories
 from deliverylens.plans import facts, layers, marts, report
 from deliverylens.plans.store import LayerStore
 from deliverylens.sources import csv_files
-from deliverylens.sources.raw import ORDER_TIMESTAMPS, read_table, schema_of
+from deliverylens.sources.raw import ORDER_TIMESTAMPS, read_table, schema_of, table_path
 from deliverylens.streaming import running_kpis
 
 
@@ -535,7 +535,7 @@ def _stream_dirs(spark, data_dir, name, tables):
 def streaming_daily_late_rate(spark, data_dir):
     """Running late rate per purchase day, fed by the orders table as a stream."""
     ck, out = _stream_dirs(spark, data_dir, "daily_late_rate", ["shop_orders"])
-    return running_kpis.daily_late_rate(spark, data_dir, ck, out, file_name="shop_orders.parquet")
+    return running_kpis.daily_late_rate(spark, table_path(data_dir, "shop_orders"), ck, out)
 
 
 def streaming_seller_scorecard(spark, data_dir):
@@ -547,13 +547,15 @@ def streaming_seller_scorecard(spark, data_dir):
         "order_late_flags", version,
         lambda: running_kpis.order_late_flags(read_table(spark, data_dir, "shop_orders")),
     )
-    return running_kpis.seller_scorecard(spark, data_dir, store.read(flags), ck, out, file_name="order_items.parquet")
+    return running_kpis.seller_scorecard(
+        spark, table_path(data_dir, "order_items"), store.read(flags), ck, out
+    )
 
 
 def streaming_latest_review(spark, data_dir):
     """The current latest review per order as reviews stream in."""
     ck, out = _stream_dirs(spark, data_dir, "latest_review", ["order_reviews"])
-    return running_kpis.latest_review(spark, data_dir, ck, out, file_name="order_reviews.parquet")
+    return running_kpis.latest_review(spark, table_path(data_dir, "order_reviews"), ck, out)
 
 
 # --- model, index, post-hoc test, report ---------------------------------------------

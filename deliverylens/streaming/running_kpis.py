@@ -22,17 +22,19 @@ from deliverylens.functions.columns import count_if, late_flag, pct, try_parse_t
 from deliverylens.sources.raw import schema_of
 
 
-def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None,
-                file_name: str | None = None) -> DataFrame:
-    """Read the raw table as a stream of the Parquet files arriving in
-    ``folder``; with ``file_name``, only files of that name are taken (a
-    table kept as one file beside other tables)."""
+def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read the raw table at ``path`` as a stream of its Parquet files.
+
+    ``path`` is a folder that files arrive in, or a table kept as a single
+    file.  It is passed as a glob that matches exactly that name (the last
+    character in brackets): a folder is then listed for its files, and a
+    single file is read without being taken as the folder of the stream.
+    """
     reader = spark.readStream.schema(schema_of(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    return reader.parquet(folder)
+    clean = path.rstrip("/")
+    return reader.parquet(f"{clean[:-1]}[{clean[-1]}]")
 
 
 def _order_delay(orders: DataFrame) -> DataFrame:
@@ -130,27 +132,27 @@ def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
 
-def daily_late_rate(spark: SparkSession, orders_folder: str, checkpoint: str, output: str,
-                    files_per_batch: int | None = None, file_name: str | None = None) -> DataFrame:
-    orders = read_stream(spark, orders_folder, "shop_orders", files_per_batch, file_name)
+def daily_late_rate(spark: SparkSession, orders_path: str, checkpoint: str, output: str,
+                    files_per_batch: int | None = None) -> DataFrame:
+    orders = read_stream(spark, orders_path, "shop_orders", files_per_batch)
     run_to_table(daily_late_rate_stream(orders), checkpoint, output)
     cur = current_rows(spark, output, ["purchase_date"])
     return cur.select("purchase_date", "delivered_orders", "late_orders",
                       pct("late_orders", "delivered_orders").alias("late_rate_pct"))
 
 
-def seller_scorecard(spark: SparkSession, items_folder: str, order_flags: DataFrame, checkpoint: str, output: str,
-                     files_per_batch: int | None = None, file_name: str | None = None) -> DataFrame:
-    items = read_stream(spark, items_folder, "order_items", files_per_batch, file_name)
+def seller_scorecard(spark: SparkSession, items_path: str, order_flags: DataFrame, checkpoint: str, output: str,
+                     files_per_batch: int | None = None) -> DataFrame:
+    items = read_stream(spark, items_path, "order_items", files_per_batch)
     stream = seller_scorecard_stream(items, order_flags)
     run_to_table(stream, checkpoint, output)
     cur = current_rows(spark, output, ["seller_id"])
     return cur.select("seller_id", "items", "late_items", pct("late_items", "items").alias("delay_rate_pct"))
 
 
-def latest_review(spark: SparkSession, reviews_folder: str, checkpoint: str, output: str,
-                  files_per_batch: int | None = None, file_name: str | None = None) -> DataFrame:
-    reviews = read_stream(spark, reviews_folder, "order_reviews", files_per_batch, file_name)
+def latest_review(spark: SparkSession, reviews_path: str, checkpoint: str, output: str,
+                  files_per_batch: int | None = None) -> DataFrame:
+    reviews = read_stream(spark, reviews_path, "order_reviews", files_per_batch)
     run_to_table(latest_review_stream(reviews), checkpoint, output)
     cur = current_rows(spark, output, ["order_id"])
     return cur.select(
