@@ -3,6 +3,8 @@
     python -m deliverylens list
     python -m deliverylens run yearly_performance --data /data/marketplace --show 20
     python -m deliverylens run seller_scorecard --data /data/marketplace --out /out/scorecard
+    python -m deliverylens import-csv --out /data/marketplace \
+        --table shop_orders=/exports/orders.csv --table order_items=/exports/items.csv ...
 """
 
 from __future__ import annotations
@@ -54,6 +56,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master")
     run.add_argument("--shuffle-partitions", type=int)
     run.add_argument("--checkpoint-dir", help="shared folder for written layers, if the cluster names none")
+    imp = sub.add_parser("import-csv", help="convert raw CSV exports into the Parquet tables the jobs read")
+    imp.add_argument("--table", action="append", required=True, metavar="NAME=CSV_PATH")
+    imp.add_argument("--out", required=True)
+    imp.add_argument("--master")
     args = parser.parse_args(argv)
 
     table = job_table()
@@ -62,6 +68,17 @@ def main(argv: list[str] | None = None) -> None:
             doc = (inspect.getdoc(table[name]) or "").splitlines()
             print(f"{name:34s} {doc[0] if doc else ''}")
         return
+    if args.command == "import-csv":
+        from deliverylens.sources.csv_files import import_raw_exports
+        from deliverylens.sources.raw import RAW_SCHEMAS
+
+        exports = dict(item.split("=", 1) for item in args.table)
+        unknown = set(exports) - set(RAW_SCHEMAS)
+        if unknown:
+            parser.error(f"unknown tables {sorted(unknown)}; expected some of {sorted(RAW_SCHEMAS)}")
+        args.job, args.shuffle_partitions, args.checkpoint_dir = "import", None, None
+        import_raw_exports(session(args), exports, args.out).show(truncate=False)
+        return
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = session(args)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from deliverylens.functions.columns import try_parse_timestamp
+from deliverylens.sources.raw import schema_of
 
 WRITE_OPTIONS = {
     "header": "true",
@@ -66,3 +67,22 @@ def read_csv(spark: SparkSession, path: str, schema: StructType,
         else:
             cols.append(c.cast(field.dataType).alias(field.name))
     return raw.select(*cols)
+
+
+def read_raw_export(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """Read one raw marketplace export (CSV) as the raw table ``table``:
+    columns bound by header name, numbers typed, timestamps kept as text
+    (as the raw tables hold them), empty fields as null."""
+    return read_csv(spark, path, schema_of(table))
+
+
+def import_raw_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
+    """Convert raw CSV exports, given as {table name: CSV path}, into the
+    Parquet layout the jobs read (``out_dir/<table>.parquet``), replacing
+    earlier output; returns the rows written per table."""
+    counts = []
+    for table, path in exports.items():
+        target = f"{out_dir.rstrip('/')}/{table}.parquet"
+        read_raw_export(spark, path, table).write.mode("overwrite").parquet(target)
+        counts.append((table, spark.read.parquet(target).count()))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")

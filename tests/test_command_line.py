@@ -14,3 +14,21 @@ def test_lists_the_jobs(capsys):
 def test_runs_and_writes_a_job(spark, small_dir, tmp_path):
     main(["run", "state_pareto", "--data", small_dir, "--out", str(tmp_path / "out"), "--format", "json"])
     assert spark.read.json(str(tmp_path / "out")).count() == 1
+
+
+def test_imports_csv_exports_then_runs_on_them(spark, small_dir, tmp_path):
+    from conftest import RAW_TABLES
+    from deliverylens import jobs
+    from deliverylens.sources.csv_files import write_csv
+    from deliverylens.sources.raw import read_table
+    from helpers import assert_same_rows
+
+    args = []
+    for t in RAW_TABLES:
+        write_csv(read_table(spark, small_dir, t), str(tmp_path / "exports" / t))
+        args += ["--table", f"{t}={tmp_path / 'exports' / t}"]
+    main(["import-csv", "--out", str(tmp_path / "tables"), *args])
+    for t in RAW_TABLES:
+        assert_same_rows(read_table(spark, str(tmp_path / "tables"), t).collect(), read_table(spark, small_dir, t).collect())
+    got = jobs.yearly_performance(spark, str(tmp_path / "tables")).collect()
+    assert_same_rows(got, jobs.yearly_performance(spark, small_dir).collect())
