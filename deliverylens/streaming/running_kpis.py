@@ -3,7 +3,8 @@
 Each stream reads a raw table as it arrives (new Parquet files in a folder),
 keeps its state in the checkpoint folder, and writes every micro-batch's
 updated rows to an output table tagged with the batch id.  The current result
-is, per key, the row of the latest batch.  Because a batch is rewritten whole
+is, per key, the row of the latest batch (``current_rows``).  ``start`` runs
+a stream continuously; the jobs process what has arrived and stop.  Because a batch is rewritten whole
 under its own id, a batch that is retried after a failure replaces its own
 output instead of adding to it, and a restart resumes from the checkpoint
 without losing or double-counting rows.
@@ -16,6 +17,7 @@ state store spills to disk; RocksDB can be configured for very large state).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from deliverylens.functions.columns import count_if, late_flag, pct, try_parse_timestamp, whole_days
@@ -102,10 +104,7 @@ def latest_review_stream(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(pick.alias("_latest"))
 
 
-def run_to_table(stream: DataFrame, checkpoint: str, output: str) -> None:
-    """Process everything available, writing each batch's updated rows under
-    ``output/batch_id=<n>``; idempotent per batch."""
-
+def _batch_writer(output: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
             batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -114,15 +113,26 @@ def run_to_table(stream: DataFrame, checkpoint: str, output: str) -> None:
             .partitionBy("batch_id")
             .parquet(output)
         )
+    return write_batch
+
 
-    query = (
+def start(stream: DataFrame, checkpoint: str, output: str, interval: str | None = None) -> StreamingQuery:
+    """Start the stream, writing each batch's updated rows under
+    ``output/batch_id=<n>`` (idempotent per batch).  With ``interval`` (for
+    example '1 minute') it keeps running and picks up new files; without, it
+    processes what is available and stops."""
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
+        .foreachBatch(_batch_writer(output))
     )
-    query.awaitTermination()
+    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def run_to_table(stream: DataFrame, checkpoint: str, output: str) -> None:
+    """Process everything available, then stop."""
+    start(stream, checkpoint, output).awaitTermination()
 
 
 def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
