@@ -59,3 +59,24 @@ def test_seller_scorecard_stream_matches_batch(spark, small_dir, tmp_path):
                                         files_per_batch=1)
     expected = duck(small_dir).execute(running_kpis.SELLER_SCORECARD_SQL).fetchall()
     assert_same_rows(got.collect(), expected)
+
+
+def test_running_stream_picks_up_new_files(spark, small_dir, tmp_path):
+    orders = read_table(spark, small_dir, "shop_orders")
+    first, second = orders.randomSplit([0.5, 0.5], seed=11)
+    incoming = tmp_path / "live"
+    write_in_pieces(first, str(incoming), 1)
+    ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
+    stream = running_kpis.daily_late_rate_stream(running_kpis.read_stream(spark, str(incoming), "shop_orders"))
+    query = running_kpis.start(stream, ck, out, interval="1 second")
+    try:
+        query.processAllAvailable()
+        write_in_pieces(second, str(incoming), 1, start=1)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = running_kpis.current_rows(spark, out, ["purchase_date"]).select(
+        "purchase_date", "delivered_orders", "late_orders")
+    expected = duck(small_dir).execute(
+        "SELECT purchase_date, delivered_orders, late_orders FROM (" + running_kpis.DAILY_LATE_RATE_SQL + ")").fetchall()
+    assert_same_rows(got.collect(), expected)
