@@ -114,3 +114,48 @@ def test_tukey_pairs_cover_each_pair_once(spark):
     df = spark.createDataFrame(rows, "seller_state string, delivery_delay double")
     got = {(r["group_a"], r["group_b"]) for r in hypothesis.tukey_pairs(df).collect()}
     assert got == set(combinations("abcde", 2))
+
+
+def t_tail(t, dof):
+    """Two-sided Student's t tail by numeric integration of the density."""
+    x = np.linspace(abs(t), abs(t) + 60 * max(1.0, math.sqrt(dof / max(dof - 2, 1))), 400001)
+    log_c = math.lgamma((dof + 1) / 2) - math.lgamma(dof / 2) - 0.5 * math.log(dof * math.pi)
+    pdf = np.exp(log_c - (dof + 1) / 2 * np.log1p(x * x / dof))
+    return 2 * np.trapezoid(pdf, x)
+
+
+def test_jobs_match_brute_force_on_the_fact(spark, small_dir):
+    from deliverylens import jobs
+
+    fact = jobs.cleaned_standard(spark, small_dir).toPandas()
+    scored = fact.dropna(subset=["review_score"])
+    a = scored.loc[~scored.is_late, "review_score"].astype(float).to_numpy()
+    b = scored.loc[scored.is_late, "review_score"].astype(float).to_numpy()
+    n1, n2 = len(a), len(b)
+    sp2 = ((n1 - 1) * a.var(ddof=1) + (n2 - 1) * b.var(ddof=1)) / (n1 + n2 - 2)
+    t = (a.mean() - b.mean()) / math.sqrt(sp2 * (1 / n1 + 1 / n2))
+    r = jobs.student_t_test(spark, small_dir).first()
+    assert r["t_statistic"] == pytest.approx(t) and r["df"] == n1 + n2 - 2
+    assert r["p_value"] == pytest.approx(t_tail(t, n1 + n2 - 2), rel=1e-4, abs=1e-12)
+    u1, u2 = a.var(ddof=1) / n1, b.var(ddof=1) / n2
+    tw = (a.mean() - b.mean()) / math.sqrt(u1 + u2)
+    dw = (u1 + u2) ** 2 / (u1 ** 2 / (n1 - 1) + u2 ** 2 / (n2 - 1))
+    w = jobs.welch_t_test(spark, small_dir).first()
+    assert w["t_statistic"] == pytest.approx(tw) and w["df"] == pytest.approx(dw)
+    assert w["p_value"] == pytest.approx(t_tail(tw, dw), rel=1e-4, abs=1e-12)
+    pairs = fact.dropna(subset=["haversine_distance_km", "delivery_delay"])
+    rr = np.corrcoef(pairs.haversine_distance_km.astype(float), pairs.delivery_delay.astype(float))[0, 1]
+    c = jobs.distance_delay_correlation(spark, small_dir).first()
+    assert c["n"] == len(pairs) and c["r"] == pytest.approx(rr)
+    tc = rr * math.sqrt((len(pairs) - 2) / (1 - rr * rr))
+    assert c["p_value"] == pytest.approx(t_tail(tc, len(pairs) - 2), rel=1e-4, abs=1e-12)
+    states = fact.dropna(subset=["seller_state"]).seller_state.value_counts()
+    top = sorted(states.items(), key=lambda kv: (-kv[1], kv[0]))[:5]
+    groups = [fact.loc[fact.seller_state == s, "delivery_delay"].dropna().astype(float).to_numpy() for s, _ in top]
+    grand = np.concatenate(groups).mean()
+    ssb = sum(len(g) * (g.mean() - grand) ** 2 for g in groups)
+    ssw = sum(((g - g.mean()) ** 2).sum() for g in groups)
+    k, n = len(groups), sum(len(g) for g in groups)
+    an = jobs.one_way_anova(spark, small_dir).first()
+    assert an["f_statistic"] == pytest.approx((ssb / (k - 1)) / (ssw / (n - k)))
+    assert (an["groups"], an["values_used"]) == (k, n)
