@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deliverylens.operators import hypothesis, metrics, ranking
+from deliverylens.operators import hypothesis, metrics, ranking, regional
 
 REPORT_SCHEMA = "section string, finding string, key string, value double, note string"
 
@@ -41,11 +41,17 @@ def findings_report(fact: DataFrame) -> DataFrame:
         metrics.state_performance(fact, keep_raw_delay=True), [F.desc("_avg_delay"), F.asc("seller_state")], 5
     )
     routes = ranking.top_k(metrics.route_performance(fact), [F.desc("late_orders"), F.asc("shipping_route")], 10)
-    risk = metrics.seller_risk_counts(metrics.seller_scorecard(fact))
+    risk_counts = metrics.seller_risk_counts(metrics.seller_scorecard(fact))
     gap = metrics.satisfaction_gap(fact)
     impact = metrics.bad_review_impact(fact)
     pareto = ranking.seller_pareto_cutoff(ranking.seller_pareto_curve(fact))
     state_share = ranking.state_pareto(fact)
+    dispatch = metrics.dispatch_latency(fact)
+    hotspots = metrics.route_hotspots(fact).agg(
+        F.count(F.lit(1)).alias("routes_with_50_rows"),
+        F.count(F.when(F.col("is_hotspot"), 1)).alias("routes_over_25_pct_late"),
+    )
+    risk = regional.regional_risk_index(fact).where(F.col("risk_rank") <= 5)
     tests = [
         ("student_t_test", hypothesis.student_t_test(fact), "t_statistic"),
         ("welch_t_test", hypothesis.welch_t_test(fact), "t_statistic"),
@@ -59,7 +65,11 @@ def findings_report(fact: DataFrame) -> DataFrame:
               note=F.concat(F.lit("rank "), F.col("rank").cast("string"))),
         _rows(routes, "routes", ["late_orders", "late_rate_pct"], key=F.col("shipping_route"),
               note=F.concat(F.lit("rank "), F.col("rank").cast("string"))),
-        _rows(risk, "sellers", ["sellers", "high_risk_sellers"]),
+        _rows(risk_counts, "sellers", ["sellers", "high_risk_sellers"]),
+        _rows(dispatch, "dispatch", ["avg_dispatch_hours", "share_late_over_48h_pct"]),
+        _rows(hotspots, "routes", ["routes_with_50_rows", "routes_over_25_pct_late"]),
+        _rows(risk, "regional", ["risk_index", "late_rate_pct"], key=F.col("customer_state"),
+              note=F.concat(F.lit("risk rank "), F.col("risk_rank").cast("string"))),
         _rows(gap, "satisfaction", ["on_time_avg", "late_avg", "gap", "gap_pct"]),
         _rows(impact, "satisfaction", ["bad_review_rate_pct", "pct_of_bad_reviews"], key=F.col("cohort"),
               note=F.concat(F.lit("rate ratio "), F.round("rate_ratio", 2).cast("string"))),
