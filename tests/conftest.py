@@ -11,10 +11,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-RAW_TABLES = ["shop_orders", "order_items", "shop_customers", "shop_sellers", "shop_products",
-              "order_reviews", "geolocation", "category_translation"]
-
-
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
@@ -52,11 +48,3 @@ def medium_dir() -> str:
 def odd_dir() -> str:
     return str(data_root() / "odd")
 
-
-def duck(data_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
-    return con

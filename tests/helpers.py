@@ -34,3 +34,17 @@ def assert_same_rows(got, expected, rel=1e-9, abs_=1e-9):
                 assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (ra, rb)
             else:
                 assert x == y, (ra, rb)
+
+
+RAW_TABLES = ["shop_orders", "order_items", "shop_customers", "shop_sellers", "shop_products",
+              "order_reviews", "geolocation", "category_translation"]
+
+
+def duck(data_dir: str):
+    """A DuckDB connection with the raw tables of ``data_dir`` as views."""
+    import duckdb
+
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{data_dir}/{t}.parquet'")
+    return con

@@ -17,7 +17,7 @@ def test_runs_and_writes_a_job(spark, small_dir, tmp_path):
 
 
 def test_imports_csv_exports_then_runs_on_them(spark, small_dir, tmp_path):
-    from conftest import RAW_TABLES
+    from helpers import RAW_TABLES
     from deliverylens import jobs
     from deliverylens.sources.csv_files import write_csv
     from deliverylens.sources.raw import read_table

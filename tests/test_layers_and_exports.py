@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import RAW_TABLES, duck
+from helpers import RAW_TABLES, duck
 from deliverylens import jobs
 from deliverylens.operators import approx, cleaning
 from deliverylens.plans import facts, incremental, layers

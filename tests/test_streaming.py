@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import duck
+from helpers import duck
 from deliverylens.sources.raw import read_table
 from deliverylens.streaming import running_kpis
 from helpers import assert_same_rows
