@@ -96,288 +96,288 @@ def mean_review_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- KPIs and trends ----------------------------------------------------------------
 
-def overall_late_rate(spark, data_dir):
+def overall_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline KPI: share of delivered order items that arrived late, with its severity band."""
     return metrics.overall_late_rate(_fact(spark, data_dir))
 
 
-def yearly_performance(spark, data_dir):
+def yearly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery performance per purchase year: item rows, late rows, mean delay, late rate."""
     return metrics.yearly_performance(_fact(spark, data_dir))
 
 
-def quarterly_performance(spark, data_dir):
+def quarterly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-delivery performance per purchase quarter, for quarters with more than 100 rows."""
     return metrics.quarterly_performance(_fact(spark, data_dir))
 
 
-def monthly_avg_delay(spark, data_dir):
+def monthly_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean delivery delay per purchase month."""
     return metrics.monthly_avg_delay(_fact(spark, data_dir))
 
 
-def rolling_monthly_delay(spark, data_dir):
+def rolling_monthly_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly mean delay with its three-month rolling mean over the months present."""
     return ranking.rolling_mean(metrics.monthly_avg_delay(_fact(spark, data_dir)), "order_month", "avg_delay_days")
 
 
-def holiday_month_lift(spark, data_dir):
+def holiday_month_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly late rows and their ratio to the median month, to show the holiday-season spike."""
     return metrics.holiday_month_lift(_fact(spark, data_dir))
 
 
 # --- regions, routes, cities ---------------------------------------------------------
 
-def state_performance(spark, data_dir):
+def state_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance per seller state: rows, mean delay, late rate, mean distance."""
     return metrics.state_performance(_fact(spark, data_dir))
 
 
-def top_worst_states(spark, data_dir):
+def top_worst_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five seller states with the highest mean delivery delay."""
     states = metrics.state_performance(_fact(spark, data_dir), keep_raw_delay=True)
     top = ranking.top_k(states, [F.desc("_avg_delay"), F.asc("seller_state")], 5)
     return top.drop("_avg_delay")
 
 
-def route_performance(spark, data_dir):
+def route_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance per seller-state to customer-state route."""
     return metrics.route_performance(_fact(spark, data_dir))
 
 
-def top_late_routes(spark, data_dir):
+def top_late_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten routes with the most late item rows."""
     routes = metrics.route_performance(_fact(spark, data_dir))
     return ranking.top_k(routes, [F.desc("late_orders"), F.asc("shipping_route")], 10)
 
 
-def city_performance(spark, data_dir):
+def city_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance per seller city and state, for cities with at least 50 rows."""
     return metrics.city_performance(_fact(spark, data_dir))
 
 
-def top_delay_cities(spark, data_dir):
+def top_delay_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten seller cities with the highest mean delay."""
     cities = metrics.city_performance(_fact(spark, data_dir))
     return ranking.top_k(cities, [F.desc("avg_delay"), F.asc("seller_city"), F.asc("seller_state")], 10)
 
 
-def late_rate_by_customer_state(spark, data_dir):
+def late_rate_by_customer_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery performance per destination state, with the mean promised days."""
     return metrics.late_rate_by_customer_state(_fact(spark, data_dir))
 
 
-def eta_bias_by_destination(spark, data_dir):
+def eta_bias_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days the promise underestimated late deliveries, per destination state."""
     return metrics.eta_bias_by_destination(_fact(spark, data_dir))
 
 
-def late_rate_by_category(spark, data_dir):
+def late_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate per product category."""
     return metrics.late_rate_by_category(_fact(spark, data_dir))
 
 
-def late_rate_by_weight_band(spark, data_dir):
+def late_rate_by_weight_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate per product weight band."""
     return metrics.late_rate_by_weight_band(_fact(spark, data_dir))
 
 
-def heavy_item_late_risk(spark, data_dir):
+def heavy_item_late_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative risk of a late delivery for items of 10 kg and more versus the rest."""
     return metrics.heavy_item_late_risk(_fact(spark, data_dir))
 
 
-def route_eta_buffer(spark, data_dir):
+def route_eta_buffer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extra whole days per route so that nine in ten past deliveries would have been on time."""
     return metrics.route_eta_buffer(_fact(spark, data_dir))
 
 
-def eta_accuracy(spark, data_dir):
+def eta_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, deviation and percentiles of the delivery delay."""
     return metrics.eta_accuracy(_fact(spark, data_dir))
 
 
-def seller_state_counts(spark, data_dir):
+def seller_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Item rows per seller state."""
     return metrics.seller_state_counts(_fact(spark, data_dir))
 
 
 # --- sellers ----------------------------------------------------------------------------
 
-def seller_scorecard(spark, data_dir):
+def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-seller volume, late rows, mean delay, mean review and delay rate (sellers with 10+ rows)."""
     return metrics.seller_scorecard(_fact(spark, data_dir))
 
 
-def seller_risk_counts(spark, data_dir):
+def seller_risk_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many scorecard sellers there are and how many have a delay rate above 13%."""
     return metrics.seller_risk_counts(metrics.seller_scorecard(_fact(spark, data_dir)))
 
 
-def top_worst_sellers(spark, data_dir):
+def top_worst_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty scorecard sellers with the highest delay rate."""
     card = metrics.seller_scorecard(_fact(spark, data_dir))
     return ranking.top_k(card, [F.desc("delay_rate_pct"), F.asc("seller_id")], 20)
 
 
-def sample_sellers(spark, data_dir):
+def sample_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of up to 500 scorecard sellers for the rate-versus-review scatter."""
     return ranking.hash_sample(metrics.seller_scorecard(_fact(spark, data_dir)), ["seller_id"], 500)
 
 
-def dispatch_latency(spark, data_dir):
+def dispatch_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carrier handover minus approval, and the share of late deliveries handed over after 48 hours."""
     return metrics.dispatch_latency(_fact(spark, data_dir))
 
 
-def seller_dispatch_scorecard(spark, data_dir):
+def seller_dispatch_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-seller dispatch SLA check: mean handover hours, breaches of 48 hours, late rows."""
     return metrics.seller_dispatch_scorecard(_fact(spark, data_dir))
 
 
-def seller_pareto_curve(spark, data_dir):
+def seller_pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pareto curve of late rows over sellers with 10+ rows."""
     return ranking.seller_pareto_curve(_fact(spark, data_dir))
 
 
-def seller_pareto_cutoff(spark, data_dir):
+def seller_pareto_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sellers, and what share of them, hold 80% of the late rows."""
     return ranking.seller_pareto_cutoff(ranking.seller_pareto_curve(_fact(spark, data_dir)))
 
 
-def state_pareto(spark, data_dir):
+def state_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many seller states hold 80% of the late rows, and their late rows."""
     return ranking.state_pareto(_fact(spark, data_dir))
 
 
 # --- reviews and customers ----------------------------------------------------------
 
-def bad_review_by_year(spark, data_dir):
+def bad_review_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviewed rows, one- and two-star rows and their rate per purchase year."""
     return metrics.bad_review_by_year(_fact(spark, data_dir))
 
 
-def review_by_lateness(spark, data_dir):
+def review_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, median and count of review scores, late versus on time."""
     return metrics.review_by_lateness(_fact(spark, data_dir))
 
 
-def review_box_stats(spark, data_dir):
+def review_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot figures of review scores, late versus on time."""
     return metrics.review_box_stats(_fact(spark, data_dir))
 
 
-def one_star_by_state(spark, data_dir):
+def one_star_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-star rows per seller state over all of its rows."""
     return metrics.one_star_by_state(_fact(spark, data_dir))
 
 
-def top_one_star_states(spark, data_dir):
+def top_one_star_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten seller states with the most one-star rows."""
     states = metrics.one_star_by_state(_fact(spark, data_dir))
     return ranking.top_k(states, [F.desc("one_star_reviews"), F.asc("seller_state")], 10)
 
 
-def sample_delay_review(spark, data_dir):
+def sample_delay_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of up to 5,000 rows with both a delay and a score."""
     pairs = ["delivery_delay", "review_score"]
     fact = cleaning.complete_cases(_fact(spark, data_dir), pairs).select("order_id", "order_item_id", *pairs)
     return ranking.hash_sample(fact, ["order_id", "order_item_id"], 5000)
 
 
-def satisfaction_gap(spark, data_dir):
+def satisfaction_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review of on-time versus late rows, as points and as a share of the on-time mean."""
     return metrics.satisfaction_gap(_fact(spark, data_dir))
 
 
-def bad_review_impact(spark, data_dir):
+def bad_review_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late rows concentrate bad reviews: shares, rates, difference and ratio."""
     return metrics.bad_review_impact(_fact(spark, data_dir))
 
 
-def contingency_table(spark, data_dir):
+def contingency_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per (one-star review, late) pair, all four pairs."""
     return metrics.contingency_table(_fact(spark, data_dir))
 
 
-def customer_frequency(spark, data_dir):
+def customer_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-time versus repeat customer ids, counting item rows."""
     return metrics.customer_frequency(_fact(spark, data_dir))
 
 
-def retention_by_lateness(spark, data_dir):
+def retention_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat behaviour of customers who ever had a late delivery versus those who never did."""
     return metrics.retention_by_lateness(_fact(spark, data_dir))
 
 
-def ltv_at_risk(spark, data_dir):
+def ltv_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime value at risk: order gap between never-late and ever-late customers at 50 per order."""
     return metrics.ltv_at_risk(metrics.retention_by_lateness(_fact(spark, data_dir)))
 
 
-def repeat_buyers(spark, data_dir):
+def repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat purchasing by real persons (distinct orders), by whether they ever had a late delivery."""
     return metrics.repeat_buyers(_fact(spark, data_dir))
 
 
 # --- statistics ---------------------------------------------------------------------
 
-def student_t_test(spark, data_dir):
+def student_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled-variance t-test: do on-time rows get higher review scores than late rows?"""
     return hypothesis.student_t_test(_fact(spark, data_dir))
 
 
-def welch_t_test(spark, data_dir):
+def welch_t_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Welch's unequal-variance t-test of review scores, on time versus late."""
     return hypothesis.welch_t_test(_fact(spark, data_dir))
 
 
-def chi_square_test(spark, data_dir):
+def chi_square_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of independence between one-star reviews and late delivery."""
     return hypothesis.chi_square_test(metrics.contingency_table(_fact(spark, data_dir)))
 
 
-def one_way_anova(spark, data_dir):
+def one_way_anova(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-way ANOVA of delivery delay across the five largest seller states."""
     return hypothesis.one_way_anova(_fact(spark, data_dir))
 
 
-def distance_delay_correlation(spark, data_dir):
+def distance_delay_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of shipping distance with delay, and its test."""
     return hypothesis.pearson_test(_fact(spark, data_dir), "haversine_distance_km", "delivery_delay")
 
 
-def delay_score_correlation(spark, data_dir):
+def delay_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of delay with review score, and its test."""
     return hypothesis.pearson_test(_fact(spark, data_dir), "delivery_delay", "review_score")
 
 
-def seller_rate_score_correlation(spark, data_dir):
+def seller_rate_score_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation of seller delay rate with mean review, over the scorecard."""
     card = metrics.seller_scorecard(_fact(spark, data_dir))
     return hypothesis.pearson_test(card, "delay_rate_pct", "avg_review_score")
 
 
-def delay_explained_by_distance(spark, data_dir):
+def delay_explained_by_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares line of delay on distance and its R squared."""
     return hypothesis.least_squares_fit(_fact(spark, data_dir), "haversine_distance_km", "delivery_delay")
 
 
 # --- BI extracts -----------------------------------------------------------------------
 
-def orders_master(spark, data_dir):
+def orders_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level BI sample; also exported as title-case CSV to the layer store."""
     layers.mart_layer(spark, data_dir, "orders_master")
     return marts.orders_master(_fact(spark, data_dir))
 
 
-def aggregated_summary(spark, data_dir):
+def aggregated_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-key BI summary; also exported as title-case CSV to the layer store."""
     layers.mart_layer(spark, data_dir, "aggregated_summary")
     return marts.aggregated_summary(_fact(spark, data_dir))
 
 
-def summary_rollups(spark, data_dir):
+def summary_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subtotals of the BI summary by year, quarter and seller state, with a grand total."""
     return marts.summary_rollups(marts.aggregated_summary(_fact(spark, data_dir)))
 
@@ -464,27 +464,27 @@ FROM (SELECT DISTINCT * FROM order_reviews) GROUP BY 1
 
 # --- approximate variants -------------------------------------------------------------
 
-def approx_trim_quantile(spark, data_dir):
+def approx_trim_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 0.995 cut on delivery days with a quantile sketch."""
     merged = merged_orders(spark, data_dir)
     items = cleaning.dedupe_latest_review(cleaning.add_lead_times(facts.delivered_rows(merged)))
     return approx.approx_trim_quantile(items)
 
 
-def approx_state_coordinate_medians(spark, data_dir):
+def approx_state_coordinate_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate state medians of buyer coordinates, for very large inputs."""
     delivered = cleaning.filter_delivered(merged_orders(spark, data_dir))
     return approx.approx_state_coordinate_medians(delivered)
 
 
-def approx_distinct_buyers(spark, data_dir):
+def approx_distinct_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct persons buying per destination state, for very large inputs."""
     return approx.approx_distinct_buyers(_fact(spark, data_dir))
 
 
 # --- layers written for downstream readers ---------------------------------------------
 
-def write_fact_by_year(spark, data_dir):
+def write_fact_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the fact with one folder per purchase year; rows per year written."""
     store = LayerStore(spark)
     layer = layers.fact_by_year_layer(spark, data_dir, store)
@@ -494,13 +494,13 @@ def write_fact_by_year(spark, data_dir):
     )
 
 
-def raw_to_marts_refresh(spark, data_dir):
+def raw_to_marts_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run raw -> merged -> fact -> both extracts, resuming after a stop."""
     done = layers.refresh_marts(spark, data_dir)
     return spark.createDataFrame([(d.name, d.rows) for d in done], "layer string, rows bigint")
 
 
-def csv_round_trip(spark, data_dir):
+def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the reviews as the raw CSV format and read them back by header."""
     store = LayerStore(spark)
     version = layers.raw_version(spark, data_dir, ["order_reviews"])
@@ -512,7 +512,7 @@ def csv_round_trip(spark, data_dir):
                               timestamp_cols=("review_creation_date", "review_answer_timestamp"))
 
 
-def validate_raw_inputs(spark, data_dir):
+def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-breaking row counts per raw table, with the rows quarantined."""
     store = LayerStore(spark)
     version = layers.raw_version(spark, data_dir, layers.ALL_TABLES)
@@ -525,20 +525,20 @@ def validate_raw_inputs(spark, data_dir):
 
 # --- streams ------------------------------------------------------------------------
 
-def _stream_dirs(spark, data_dir, name, tables):
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> tuple[str, str]:
     store = LayerStore(spark)
     version = layers.raw_version(spark, data_dir, tables)
     base = f"{store.root}/streams/{name}/v={version}"
     return f"{base}/checkpoint", f"{base}/output"
 
 
-def streaming_daily_late_rate(spark, data_dir):
+def streaming_daily_late_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running late rate per purchase day, fed by the orders table as a stream."""
     ck, out = _stream_dirs(spark, data_dir, "daily_late_rate", ["shop_orders"])
     return running_kpis.daily_late_rate(spark, table_path(data_dir, "shop_orders"), ck, out)
 
 
-def streaming_seller_scorecard(spark, data_dir):
+def streaming_seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-seller item and late-item counts, items streaming in."""
     ck, out = _stream_dirs(spark, data_dir, "seller_scorecard", ["order_items", "shop_orders"])
     store = LayerStore(spark)
@@ -552,7 +552,7 @@ def streaming_seller_scorecard(spark, data_dir):
     )
 
 
-def streaming_latest_review(spark, data_dir):
+def streaming_latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current latest review per order as reviews stream in."""
     ck, out = _stream_dirs(spark, data_dir, "latest_review", ["order_reviews"])
     return running_kpis.latest_review(spark, table_path(data_dir, "order_reviews"), ck, out)
@@ -560,22 +560,22 @@ def streaming_latest_review(spark, data_dir):
 
 # --- model, index, post-hoc test, report ---------------------------------------------
 
-def late_delivery_risk_model(spark, data_dir):
+def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on delivered items, score the items of open orders."""
     return risk_model.score_open_orders(_fact(spark, data_dir), merged_orders(spark, data_dir))
 
 
-def regional_risk_index(spark, data_dir):
+def regional_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional risk index per destination state for the executive view."""
     return regional.regional_risk_index(_fact(spark, data_dir))
 
 
-def tukey_state_pairs(spark, data_dir):
+def tukey_state_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tukey-Kramer comparison of mean delay between pairs of the five largest seller states."""
     return hypothesis.tukey_pairs(_fact(spark, data_dir))
 
 
-def findings_report(spark, data_dir):
+def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis from fact to findings, as rows of (section, finding, key, value, note)."""
     return report.findings_report(_fact(spark, data_dir))
 
@@ -590,21 +590,21 @@ FROM order_reviews
 
 # --- further findings ---------------------------------------------------------------
 
-def route_hotspots(spark, data_dir):
+def route_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routes with 50+ item rows and whether their late rate exceeds 25%."""
     return metrics.route_hotspots(_fact(spark, data_dir))
 
 
-def dispatch_breach_by_state(spark, data_dir):
+def dispatch_breach_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per seller state, the share of late deliveries handed to the carrier after 48 hours."""
     return metrics.dispatch_breach_by_state(_fact(spark, data_dir))
 
 
-def late_rate_by_weekday(spark, data_dir):
+def late_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late rate per weekday of purchase."""
     return metrics.late_rate_by_weekday(_fact(spark, data_dir))
 
 
-def risk_model_holdout(spark, data_dir):
+def risk_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality of the late-delivery risk model."""
     return risk_model.holdout_report(_fact(spark, data_dir))
