@@ -247,14 +247,45 @@ def studentized_range_sf(q: np.ndarray, k: np.ndarray, df: np.ndarray) -> np.nda
     return out
 
 
+def studentized_range_critical(alpha: float, k: float, df: float, tol: float = 1e-7) -> float:
+    """The q with P(Q >= q) = alpha, by bisection on ``studentized_range_sf``."""
+    lo, hi = 0.0, 1.0
+    while studentized_range_sf(np.array([hi]), np.array([k]), np.array([df]))[0] > alpha:
+        hi *= 2.0
+    while hi - lo > tol * max(1.0, hi):
+        mid = 0.5 * (lo + hi)
+        if studentized_range_sf(np.array([mid]), np.array([k]), np.array([df]))[0] > alpha:
+            lo = mid
+        else:
+            hi = mid
+    return 0.5 * (lo + hi)
+
+
 @F.pandas_udf(DoubleType())
 def _tukey_p(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
     return pd.Series(studentized_range_sf(q.to_numpy(float), k.to_numpy(float), df.to_numpy(float)))
 
 
+def _tukey_critical(alpha: float):
+    @F.pandas_udf(DoubleType())
+    def critical(k: pd.Series, df: pd.Series) -> pd.Series:
+        cache: dict[tuple[float, float], float] = {}
+        out = []
+        for ki, di in zip(k.to_numpy(float), df.to_numpy(float)):
+            if not (ki >= 2 and di >= 1):
+                out.append(np.nan)
+                continue
+            if (ki, di) not in cache:
+                cache[(ki, di)] = studentized_range_critical(alpha, ki, di)
+            out.append(cache[(ki, di)])
+        return pd.Series(out, dtype=float)
+    return critical
+
+
 def tukey_pairs(df: DataFrame, group: str = "seller_state", value: str = "delivery_delay",
                 top: int = 5, alpha: float = 0.05) -> DataFrame:
-    """Tukey-Kramer post-hoc comparison of group means after the ANOVA.
+    """Tukey-Kramer post-hoc comparison of group means after the ANOVA, with
+    the simultaneous confidence interval of each difference at ``1 - alpha``.
 
     The groups are the ``top`` most frequent values of ``group``; the pair
     table therefore has at most top * (top - 1) / 2 rows, and only the
@@ -282,8 +313,16 @@ def tukey_pairs(df: DataFrame, group: str = "seller_state", value: str = "delive
         diff.alias("mean_diff"), se.alias("std_error"), q.alias("q_statistic"),
         F.col("a__k").cast("int").alias("groups"), F.col("a__df").cast("bigint").alias("df"),
     )
-    out = out.withColumn(
-        "p_value",
-        F.when(F.col("q_statistic").isNotNull(), _tukey_p(F.col("q_statistic"), F.col("groups"), F.col("df"))),
+    out = out.withColumns(
+        {
+            "p_value": F.when(
+                F.col("q_statistic").isNotNull(), _tukey_p(F.col("q_statistic"), F.col("groups"), F.col("df"))
+            ),
+            "q_critical": _tukey_critical(alpha)(F.col("groups"), F.col("df")),
+        }
+    )
+    half_width = F.col("q_critical") * F.col("std_error")
+    out = out.withColumns(
+        {"ci_lower": F.col("mean_diff") - half_width, "ci_upper": F.col("mean_diff") + half_width}
     )
     return out.withColumn("reject", F.coalesce(F.col("p_value") < alpha, F.lit(False)))

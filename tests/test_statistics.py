@@ -159,3 +159,13 @@ def test_jobs_match_brute_force_on_the_fact(spark, small_dir):
     an = jobs.one_way_anova(spark, small_dir).first()
     assert an["f_statistic"] == pytest.approx((ssb / (k - 1)) / (ssw / (n - k)))
     assert (an["groups"], an["values_used"]) == (k, n)
+
+
+def test_tukey_interval_matches_the_p_value(spark):
+    rows = [(s, float(v)) for s in "abc" for v in range(ord(s) % 5, ord(s) % 5 + 8)]
+    df = spark.createDataFrame(rows, "seller_state string, delivery_delay double")
+    for r in hypothesis.tukey_pairs(df).collect():
+        crit = hypothesis.studentized_range_sf(np.array([r["q_critical"]]), np.array([3.0]), np.array([r["df"]]))[0]
+        assert crit == pytest.approx(0.05, abs=1e-5)
+        excludes_zero = r["ci_lower"] > 0 or r["ci_upper"] < 0
+        assert excludes_zero == r["reject"]
