@@ -8,6 +8,8 @@ and write their layer and return what was written.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -526,9 +528,14 @@ def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> tuple[str, str]:
+    """Checkpoint and output folders of a stream, keyed by the tables' paths
+    (not their content): files that arrive later are picked up by the same
+    checkpoint, counted once, on top of what was already counted."""
     store = LayerStore(spark)
-    version = layers.raw_version(spark, data_dir, tables)
-    base = f"{store.root}/streams/{name}/v={version}"
+    key = hashlib.sha1(
+        "|".join([layers.code_version(), *[table_path(data_dir, t) for t in tables]]).encode()
+    ).hexdigest()[:16]
+    base = f"{store.root}/streams/{name}/v={key}"
     return f"{base}/checkpoint", f"{base}/output"
 
 

@@ -80,3 +80,18 @@ def test_running_stream_picks_up_new_files(spark, small_dir, tmp_path):
     expected = duck(small_dir).execute(
         "SELECT purchase_date, delivered_orders, late_orders FROM (" + running_kpis.DAILY_LATE_RATE_SQL + ")").fetchall()
     assert_same_rows(got.collect(), expected)
+
+
+def test_stream_job_counts_files_that_arrive_later(spark, small_dir, tmp_path):
+    from deliverylens import jobs
+
+    orders = read_table(spark, small_dir, "shop_orders")
+    first, second = orders.randomSplit([0.6, 0.4], seed=3)
+    data_dir = tmp_path / "tables"
+    write_in_pieces(first, str(data_dir / "shop_orders.parquet"), 2)
+    before = jobs.streaming_daily_late_rate(spark, str(data_dir)).agg(F.sum("delivered_orders")).first()[0]
+    write_in_pieces(second, str(data_dir / "shop_orders.parquet"), 2, start=2)
+    got = jobs.streaming_daily_late_rate(spark, str(data_dir))
+    expected = duck(small_dir).execute(running_kpis.DAILY_LATE_RATE_SQL).fetchall()
+    assert_same_rows(got.collect(), expected)
+    assert before < got.agg(F.sum("delivered_orders")).first()[0]
