@@ -211,3 +211,17 @@ def test_fact_invariants(spark, request, which):
     assert curve["pct_of_late"] is None or curve["pct_of_late"] == pytest.approx(100.0)
     by_year = jobs.yearly_performance(spark, data_dir).agg(F.sum("total_orders")).first()[0]
     assert by_year == n
+
+
+def test_csv_export_binds_by_header_name(spark, small_dir, tmp_path):
+    items = read_table(spark, small_dir, "order_items")
+    # Columns in another order, one extra column, and item numbers written as '1.0'.
+    shuffled = items.select(
+        "price", F.lit("x").alias("extra"), "seller_id", "order_id",
+        F.format_string("%.1f", F.col("order_item_id").cast("double")).alias("order_item_id"),
+        "freight_value", "shipping_limit_date", "product_id",
+    )
+    csv_files.write_csv(shuffled, str(tmp_path / "items_csv"))
+    back = csv_files.read_raw_export(spark, str(tmp_path / "items_csv"), "order_items")
+    assert back.columns == items.columns
+    assert_same_rows(back.collect(), items.collect())
