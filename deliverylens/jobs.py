@@ -569,7 +569,9 @@ def streaming_latest_review(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_delivery_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on delivered items, score the items of open orders."""
-    return risk_model.score_open_orders(_fact(spark, data_dir), merged_orders(spark, data_dir))
+    return risk_model.score_open_orders(
+        _fact(spark, data_dir), merged_orders(spark, data_dir), model_path=_model_path(spark, data_dir, "all")
+    )
 
 
 def regional_risk_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -614,4 +616,11 @@ def late_rate_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def risk_model_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality of the late-delivery risk model."""
-    return risk_model.holdout_report(_fact(spark, data_dir))
+    return risk_model.holdout_report(_fact(spark, data_dir), model_path=_model_path(spark, data_dir, "holdout"))
+
+
+def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the risk model trained on the current fact version is saved."""
+    store = LayerStore(spark)
+    _, version = layers.fact_version(spark, data_dir, store)
+    return f"{store.layer_dir('risk_model_' + name, version)}/model"

@@ -90,8 +90,19 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, scaler, features, model])
 
 
-def fit(train: DataFrame) -> PipelineModel:
-    return build_pipeline().fit(train)
+def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
+    """Fit the pipeline; with ``model_path``, reuse the model saved there
+    (models are saved once per data version, so refits are skipped)."""
+    if model_path:
+        try:
+            return PipelineModel.load(model_path)
+        except Exception:
+            # No readable model saved for this version yet: fit one below.
+            pass
+    model = build_pipeline().fit(train)
+    if model_path:
+        model.write().overwrite().save(model_path)
+    return model
 
 
 def holdout_auc(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> float:
@@ -104,9 +115,10 @@ def holdout_auc(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42) ->
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
 
-def score_open_orders(fact: DataFrame, merged: DataFrame, threshold: float = 0.5) -> DataFrame:
+def score_open_orders(fact: DataFrame, merged: DataFrame, threshold: float = 0.5,
+                      model_path: str | None = None) -> DataFrame:
     """Late probability for each item of an open order."""
-    model = fit(training_rows(fact))
+    model = fit(training_rows(fact), model_path)
     scored = model.transform(open_rows(merged))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(
@@ -116,7 +128,8 @@ def score_open_orders(fact: DataFrame, merged: DataFrame, threshold: float = 0.5
     )
 
 
-def holdout_report(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42, threshold: float = 0.5) -> DataFrame:
+def holdout_report(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42, threshold: float = 0.5,
+                   model_path: str | None = None) -> DataFrame:
     """Quality of the risk model on delivered orders held out from training
     (split by a hash of the order id): area under the ROC and PR curves, and
     precision and recall at the scoring threshold."""
@@ -124,7 +137,7 @@ def holdout_report(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42,
     bucket = F.abs(F.xxhash64(F.col("order_id"), F.lit(seed))) % 1000
     cut = int(test_fraction * 1000)
     train, test = rows.where(bucket >= cut), rows.where(bucket < cut)
-    scored = fit(train).transform(test).withColumn(
+    scored = fit(train, model_path).transform(test).withColumn(
         "_hit", vector_to_array(F.col("probability"))[1] >= threshold
     )
     roc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(scored)
