@@ -75,12 +75,14 @@ def test_bad_review_flag_thresholds(spark):
 
 
 def test_strict_parse_fails_naming_the_column(spark):
+    # Made-up timestamps for the test; the second names a day that does not exist.
     df = spark.createDataFrame([("2018-02-28 10:00:00",), ("2018-02-30 10:00:00",)], "order_approved_at string")
     with pytest.raises(PySparkException, match="order_approved_at"):
         cleaning.parse_timestamps(df, ["order_approved_at"], strict=True).collect()
 
 
 def test_lenient_parse_nulls_malformed_text(spark):
+    # Made-up, deliberately malformed timestamp texts.
     df = spark.createDataFrame(
         [("2018-02-28 10:00:00",), ("2018-02-30 10:00:00",), ("bad",), ("2018-2-28 1:00:00",), (None,)], "t string"
     )
@@ -165,6 +167,7 @@ def test_strict_fact_fails_on_a_dropped_order_too(spark):
     from deliverylens.operators.cleaning import UnparseableTimestamp
     from deliverylens.plans import facts
 
+    # Made-up orders; the canceled one carries a deliberately malformed approval time.
     good = "2018-01-01 10:00:00"
     rows = [("o1", "delivered", good, good, good, "2018-01-05 10:00:00", "2018-01-10 00:00:00"),
             ("o2", "canceled", good, "2018-13-01 00:00:00", None, None, "2018-01-10 00:00:00")]
