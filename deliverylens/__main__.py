@@ -50,7 +50,7 @@ def main(argv: list[str] | None = None) -> None:
     run = sub.add_parser("run", help="run one job")
     run.add_argument("job")
     run.add_argument("--data", required=True, help="folder holding the raw tables as Parquet")
-    run.add_argument("--out", help="write the result here (replacing earlier output)")
+    run.add_argument("--out", help="write the result to this new folder")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master")
@@ -84,7 +84,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = session(args)
     result = table[args.job](spark, args.data)
     if args.out:
-        writer = result.write.mode("overwrite").format(args.format)
+        writer = result.write.mode("errorifexists").format(args.format)
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.save(args.out)

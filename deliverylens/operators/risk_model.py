@@ -101,7 +101,11 @@ def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
             pass
     model = build_pipeline().fit(train)
     if model_path:
-        model.write().overwrite().save(model_path)
+        try:
+            model.write().save(model_path)
+        except Exception:
+            # Another run saved a model for this version first; use that one.
+            return PipelineModel.load(model_path)
     return model
 
 

@@ -37,8 +37,8 @@ READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV under ``path``, replacing earlier output."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as header CSV under ``path``, which must not exist yet."""
+    writer = df.write.mode("errorifexists")
     for k, v in WRITE_OPTIONS.items():
         writer = writer.option(k, v)
     writer.csv(path)
@@ -78,11 +78,11 @@ def read_raw_export(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def import_raw_exports(spark: SparkSession, exports: dict[str, str], out_dir: str) -> DataFrame:
     """Convert raw CSV exports, given as {table name: CSV path}, into the
-    Parquet layout the jobs read (``out_dir/<table>.parquet``), replacing
-    earlier output; returns the rows written per table."""
+    Parquet layout the jobs read (``out_dir/<table>.parquet``, which must not
+    exist yet); returns the rows written per table."""
     counts = []
     for table, path in exports.items():
         target = f"{out_dir.rstrip('/')}/{table}.parquet"
-        read_raw_export(spark, path, table).write.mode("overwrite").parquet(target)
+        read_raw_export(spark, path, table).write.mode("errorifexists").parquet(target)
         counts.append((table, spark.read.parquet(target).count()))
     return spark.createDataFrame(counts, "table_name string, rows bigint")

@@ -2,12 +2,12 @@
 
 Each stream reads a raw table as it arrives (new Parquet files in a folder),
 keeps its state in the checkpoint folder, and writes every micro-batch's
-updated rows to an output table tagged with the batch id.  The current result
+updated rows to a folder of its own under the batch id.  The current result
 is, per key, the row of the latest batch (``current_rows``).  ``start`` runs
-a stream continuously; the jobs process what has arrived and stop.  Because a batch is rewritten whole
-under its own id, a batch that is retried after a failure replaces its own
-output instead of adding to it, and a restart resumes from the checkpoint
-without losing or double-counting rows.
+a stream continuously; the jobs process what has arrived and stop.  A batch
+retried after a failure writes a second folder holding the same rows, which
+readers collapse; nothing is deleted, and a restart resumes from the
+checkpoint without losing or double-counting rows.
 
 No watermark is set: the KPIs must count rows that arrive long after their
 purchase date, so duplicate and aggregate state is kept for all keys (the
@@ -16,6 +16,8 @@ state store spills to disk; RocksDB can be configured for very large state).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -105,14 +107,11 @@ def latest_review_stream(reviews: DataFrame) -> DataFrame:
 
 
 def _batch_writer(output: str):
+    # Each attempt of a batch writes its own folder; a retried batch holds the
+    # same rows as its first attempt, and readers take one row per key.
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(output)
-        )
+        attempt = uuid.uuid4().hex[:12]
+        batch.write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={attempt}")
     return write_batch
 
 
@@ -138,8 +137,8 @@ def run_to_table(stream: DataFrame, checkpoint: str, output: str) -> None:
 def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
     """Per key, the row written by the latest batch."""
     rows = spark.read.parquet(output)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
+    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.asc("attempt"))
+    return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id", "attempt")
 
 
 def daily_late_rate(spark: SparkSession, orders_path: str, checkpoint: str, output: str,
