@@ -150,3 +150,37 @@ SELECT CASE GROUPING(order_year, order_quarter, seller_state) WHEN 0 THEN 0 WHEN
        round_even(sum(bad_reviews) * 100.0 / sum(total_orders) * 100, 0) / 100 AS bad_review_rate
 FROM s GROUP BY ROLLUP (order_year, order_quarter, seller_state)
 """
+
+
+DASHBOARD_FILTERS = ("order_year", "order_quarter", "seller_state", "customer_state", "product_category_name")
+
+
+def dashboard_kpis(fact: DataFrame, **filters) -> DataFrame:
+    """The dashboard's headline figures for one filter selection.
+
+    Filters are any of year, quarter ('Q4-2017'), seller state, customer
+    state and product category, each a value or a list of values; rates are
+    recomputed from the counts of the selected rows, never averaged.
+    """
+    unknown = set(filters) - set(DASHBOARD_FILTERS)
+    if unknown:
+        raise ValueError(f"unknown filters {sorted(unknown)}; use {DASHBOARD_FILTERS}")
+    rows = with_calendar(fact)
+    for name, value in filters.items():
+        if value is None:
+            continue
+        values = list(value) if isinstance(value, (list, tuple, set)) else [value]
+        rows = rows.where(F.col(name).isin(values))
+    counts = rows.agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        count_if(F.col("is_late")).alias("late_orders"),
+        count_if(F.col("review_score") == 1).alias("bad_reviews"),
+        F.avg("delivery_delay").alias("avg_delay_days"),
+        F.avg("review_score").alias("avg_review_score"),
+    )
+    return counts.withColumns(
+        {
+            "late_rate_pct": round_half_even(pct("late_orders", "total_orders")),
+            "bad_review_rate": round_half_even(pct("bad_reviews", "total_orders")),
+        }
+    )

@@ -225,3 +225,20 @@ def test_csv_export_binds_by_header_name(spark, small_dir, tmp_path):
     back = csv_files.read_raw_export(spark, str(tmp_path / "items_csv"), "order_items")
     assert back.columns == items.columns
     assert_same_rows(back.collect(), items.collect())
+
+
+def test_dashboard_kpis_recompute_rates_from_counts(spark, small_dir):
+    from deliverylens.plans import marts
+
+    fact = jobs.cleaned_standard(spark, small_dir)
+    summary = jobs.aggregated_summary(spark, small_dir)
+    year = summary.agg(F.max("order_year")).first()[0]
+    state = summary.where(F.col("order_year") == year).orderBy(F.desc("total_orders")).first()["seller_state"]
+    k = marts.dashboard_kpis(fact, order_year=year, seller_state=[state]).first()
+    part = summary.where((F.col("order_year") == year) & (F.col("seller_state") == state)).agg(
+        F.sum("total_orders"), F.sum("late_orders")).first()
+    # The summary drops rows with a null customer state; the dashboard keeps them.
+    assert k["total_orders"] >= part[0] and k["late_orders"] >= part[1]
+    assert k["late_rate_pct"] == round(k["late_orders"] * 100 / k["total_orders"], 2)
+    with pytest.raises(ValueError):
+        marts.dashboard_kpis(fact, colour="red")
