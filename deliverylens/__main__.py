@@ -56,6 +56,8 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--master")
     run.add_argument("--shuffle-partitions", type=int)
     run.add_argument("--checkpoint-dir", help="shared folder for written layers, if the cluster names none")
+    run.add_argument("--size-to-input", action="store_true",
+                     help="size shuffle and scan partitions to the raw tables' total bytes")
     imp = sub.add_parser("import-csv", help="convert raw CSV exports into the Parquet tables the jobs read")
     imp.add_argument("--table", action="append", required=True, metavar="NAME=CSV_PATH")
     imp.add_argument("--out", required=True)
@@ -82,6 +84,10 @@ def main(argv: list[str] | None = None) -> None:
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = session(args)
+    if args.size_to_input:
+        from deliverylens import settings
+
+        settings.apply(spark, settings.recommended_conf(settings.input_bytes(spark, args.data)))
     result = table[args.job](spark, args.data)
     if args.out:
         writer = result.write.mode("errorifexists").format(args.format)

@@ -32,3 +32,18 @@ def test_imports_csv_exports_then_runs_on_them(spark, small_dir, tmp_path):
         assert_same_rows(read_table(spark, str(tmp_path / "tables"), t).collect(), read_table(spark, small_dir, t).collect())
     got = jobs.yearly_performance(spark, str(tmp_path / "tables")).collect()
     assert_same_rows(got, jobs.yearly_performance(spark, small_dir).collect())
+
+
+def test_partition_settings_follow_the_input_size(spark, small_dir):
+    from deliverylens import settings
+
+    size = settings.input_bytes(spark, small_dir)
+    assert size > 0
+    small = settings.recommended_conf(size)
+    big = settings.recommended_conf(100 * (1 << 40))
+    assert int(small["spark.sql.shuffle.partitions"]) == 8
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) * settings.SHUFFLE_EXPANSION // (128 << 20)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    main(["run", "state_pareto", "--data", small_dir, "--size-to-input", "--show", "1"])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    spark.conf.set("spark.sql.shuffle.partitions", before)
