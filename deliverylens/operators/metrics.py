@@ -12,7 +12,7 @@ the tests run it on an independent engine and compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deliverylens.functions.columns import (
@@ -513,38 +513,35 @@ FROM fact GROUP BY 1
 def review_box_stats(fact: DataFrame) -> DataFrame:
     """Box-plot figures of review scores, late versus on time.
 
-    The fact is reduced once to a histogram (status, score, rows); quartiles
-    (with frequencies), whiskers and outlier counts are then read off that
-    histogram, which has one row per distinct score and status.
+    The fact is read once and reduced to a histogram (status, score, rows);
+    quartiles (weighted by the rows), whiskers and outlier counts are window
+    and group operations over that histogram, which has one row per distinct
+    score and status.
     """
     hist = (
         fact.where(F.col("review_score").isNotNull())
         .groupBy(delivery_status("is_late").alias("delivery_status"), F.col("review_score").alias("score"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    quart = hist.groupBy("delivery_status").agg(
-        F.percentile(F.col("score"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n")).alias("_q"),
-        F.sum("n").alias("score_count"),
-    ).select(
-        "delivery_status", "score_count",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-    ).withColumn("_lo", F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).withColumn(
-        "_hi", F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    )
-    joined = hist.join(quart, "delivery_status")
-    whiskers = joined.groupBy("delivery_status", "q1", "median", "q3", "score_count").agg(
-        F.min(F.when(F.col("score") >= F.col("_lo"), F.col("score"))).cast("double").alias("lower_whisker"),
-        F.max(F.when(F.col("score") <= F.col("_hi"), F.col("score"))).cast("double").alias("upper_whisker"),
-    )
-    outliers = hist.join(whiskers, "delivery_status").groupBy("delivery_status").agg(
-        F.sum(
-            F.when((F.col("score") < F.col("lower_whisker")) | (F.col("score") > F.col("upper_whisker")),
-                   F.col("n")).otherwise(F.lit(0))
-        ).alias("outliers")
-    )
-    return whiskers.join(outliers, "delivery_status").select(
-        "delivery_status", "q1", "median", "q3", "lower_whisker", "upper_whisker",
-        F.col("outliers").cast("bigint").alias("outliers"), F.col("score_count").cast("bigint").alias("score_count"),
+    per_status = Window.partitionBy("delivery_status")
+    quartiles = F.percentile(F.col("score"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)), F.col("n"))
+    h = hist.withColumns({"_q": quartiles.over(per_status), "score_count": F.sum("n").over(per_status)})
+    h = h.withColumns({"q1": F.col("_q")[0], "median": F.col("_q")[1], "q3": F.col("_q")[2]})
+    iqr = F.col("q3") - F.col("q1")
+    h = h.withColumns(
+        {
+            "lower_whisker": F.min(F.when(F.col("score") >= F.col("q1") - 1.5 * iqr, F.col("score")))
+            .over(per_status).cast("double"),
+            "upper_whisker": F.max(F.when(F.col("score") <= F.col("q3") + 1.5 * iqr, F.col("score")))
+            .over(per_status).cast("double"),
+        }
+    )
+    outside = (F.col("score") < F.col("lower_whisker")) | (F.col("score") > F.col("upper_whisker"))
+    return h.groupBy(
+        "delivery_status", "q1", "median", "q3", "lower_whisker", "upper_whisker", "score_count"
+    ).agg(F.sum(F.when(outside, F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("outliers")).select(
+        "delivery_status", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers",
+        F.col("score_count").cast("bigint").alias("score_count"),
     )
 
 
