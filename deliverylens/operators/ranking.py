@@ -94,7 +94,18 @@ def pareto_curve(per_key: DataFrame, key: str, value: str = "late_orders") -> Da
     Scales with the number of keys: the global order is taken from the
     histogram of values, and ties are numbered per value.
     """
-    hist = per_key.groupBy(value).agg(F.count(F.lit(1)).alias("_keys"), F.sum(value).alias("_sum"))
+    # Keys that share a value are numbered in key order.  One value may hold
+    # a large share of all keys (sellers with no late rows), so the key's
+    # leading characters split each value into sub-groups: an ordered prefix
+    # histogram gives each sub-group's offset, and the row number runs only
+    # inside a (value, prefix) sub-group.  The per-value histogram that
+    # places each value in the global order is summed from the same prefix
+    # histogram, so the keyed rows are aggregated once.
+    keyed = per_key.withColumn("_prefix", F.substring(F.col(key).cast("string"), 1, KEY_PREFIX_CHARS))
+    sub = keyed.groupBy(value, "_prefix").agg(F.count(F.lit(1)).alias("_in_prefix"))
+    hist = sub.groupBy(value).agg(
+        F.sum("_in_prefix").alias("_keys"), F.sum(F.col("_in_prefix") * F.col(value)).alias("_sum")
+    )
     w_desc = Window.orderBy(F.desc(value)).rowsBetween(Window.unboundedPreceding, -1)
     w_all = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     starts = hist.select(
@@ -104,13 +115,6 @@ def pareto_curve(per_key: DataFrame, key: str, value: str = "late_orders") -> Da
         F.sum("_keys").over(w_all).alias("_n"),
         F.sum("_sum").over(w_all).alias("_total"),
     )
-    # Keys that share a value are numbered in key order.  One value may hold
-    # a large share of all keys (sellers with no late rows), so the key's
-    # leading characters split each value into sub-groups: an ordered prefix
-    # histogram gives each sub-group's offset, and the row number runs only
-    # inside a (value, prefix) sub-group.
-    keyed = per_key.withColumn("_prefix", F.substring(F.col(key).cast("string"), 1, KEY_PREFIX_CHARS))
-    sub = keyed.groupBy(value, "_prefix").agg(F.count(F.lit(1)).alias("_in_prefix"))
     before_prefix = Window.partitionBy(value).orderBy("_prefix").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sub.select(
         value, "_prefix", F.coalesce(F.sum("_in_prefix").over(before_prefix), F.lit(0)).alias("_prefix_before")
