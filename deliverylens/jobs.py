@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.operators import approx, cleaning, hypothesis, metrics, quality, ranking, regional, risk_model
+from deliverylens.operators import approx, cleaning, hypothesis, lateness, metrics, quality, ranking, regional, risk_model
 from deliverylens.operators.joins import geo_centroids as _geo_centroids
 from deliverylens.operators.joins import translate_categories
 from deliverylens.plans import facts, layers, marts, report
@@ -60,7 +60,10 @@ def geo_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_timestamps_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table typed; a malformed timestamp fails the job."""
-    return cleaning.parse_timestamps(read_table(spark, data_dir, "shop_orders"), ORDER_TIMESTAMPS, strict=True)
+    orders = read_table(spark, data_dir, "shop_orders")
+    # Checked here, because Spark does not parse columns that nobody reads.
+    cleaning.assert_timestamps_parse(orders, ORDER_TIMESTAMPS)
+    return cleaning.parse_timestamps(orders, ORDER_TIMESTAMPS, strict=True)
 
 
 def parse_timestamps_coerce(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -527,13 +530,17 @@ def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streams ------------------------------------------------------------------------
 
+#: Raise this number when a change of the code changes what a stream keeps.
+STREAM_FORMAT = 2
+
+
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> tuple[str, str]:
     """Checkpoint and output folders of a stream, keyed by the tables' paths
     (not their content): files that arrive later are picked up by the same
     checkpoint, counted once, on top of what was already counted."""
     store = LayerStore(spark)
     key = hashlib.sha1(
-        "|".join([layers.code_version(), *[table_path(data_dir, t) for t in tables]]).encode()
+        "|".join([f"format {STREAM_FORMAT}", *[table_path(data_dir, t) for t in tables]]).encode()
     ).hexdigest()[:16]
     base = f"{store.root}/streams/{name}/v={key}"
     return f"{base}/checkpoint", f"{base}/output"
@@ -624,3 +631,31 @@ def _model_path(spark: SparkSession, data_dir: str, name: str) -> str:
     store = LayerStore(spark)
     _, version = layers.fact_version(spark, data_dir, store)
     return f"{store.layer_dir('risk_model_' + name, version)}/model"
+
+
+# --- why deliveries are late -----------------------------------------------------------
+
+def eta_underestimate_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how many days the promise underestimated late deliveries, per destination region."""
+    regions = spark.read.parquet(table_path(data_dir, "state_regions"))
+    return lateness.eta_underestimate_by_region(_fact(spark, data_dir), regions)
+
+
+def late_delivery_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly distance, weight, handover, promise and season raise the odds of a late delivery."""
+    return lateness.late_delivery_drivers(_fact(spark, data_dir))
+
+
+def dashboard_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's figures for every selection of its filters."""
+    return lateness.dashboard_figures(_fact(spark, data_dir))
+
+
+def dispatch_sla_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late deliveries that come from sellers who breach the 48-hour handover."""
+    return lateness.dispatch_sla_impact(_fact(spark, data_dir))
+
+
+def lateness_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which stage of a delivery makes late ones late."""
+    return lateness.lateness_breakdown(_fact(spark, data_dir))

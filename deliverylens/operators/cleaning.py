@@ -10,6 +10,8 @@ they never pass through the Python driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -96,24 +98,26 @@ def group_medians(df: DataFrame, group_col: str, cols: list[str]) -> DataFrame:
     )
 
 
-def impute_group_median(df: DataFrame, group_col: str, cols: list[str]) -> DataFrame:
+def impute_group_median(df: DataFrame, group_col: str, cols: list[str],
+                        stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """Replace nulls in ``cols`` by the exact median of the same ``group_col``.
 
     A null group, or a group with no value in a column, leaves the null.
     Joined back on the key (not a window), so a null key matches nothing.
-    The medians table has one row per group value.
+    The medians table has one row per group value; when ``stage`` writes it,
+    its size is known and the wide rows need no shuffle for the join.
     """
-    medians = group_medians(df, group_col, cols).withColumnRenamed(group_col, "_group")
+    medians = stage(group_medians(df, group_col, cols).withColumnRenamed(group_col, "_group"), f"medians_{group_col}")
     joined = df.join(medians, df[group_col] == medians["_group"], "left")
     return joined.withColumns(
         {c: F.coalesce(F.col(c), F.col(f"_median_{c}")) for c in cols}
     ).drop("_group", *[f"_median_{c}" for c in cols])
 
 
-def impute_state_coordinates(df: DataFrame) -> DataFrame:
+def impute_state_coordinates(df: DataFrame, stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df) -> DataFrame:
     """Fill missing buyer and seller coordinates with their state's median."""
-    out = impute_group_median(df, "customer_state", ["customer_lat", "customer_lng"])
-    return impute_group_median(out, "seller_state", ["seller_lat", "seller_lng"])
+    out = impute_group_median(df, "customer_state", ["customer_lat", "customer_lng"], stage)
+    return impute_group_median(out, "seller_state", ["seller_lat", "seller_lng"], stage)
 
 
 def add_lead_times(df: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ alone is hinted, because its size does not grow with the data.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -65,7 +67,7 @@ def translate_categories(products: DataFrame, translation: DataFrame) -> DataFra
         F.col("product_category_name_english").alias("_category_en"),
     )
     joined = products.join(
-        F.broadcast(glossary), products["product_category_name"] == glossary["_category"], "left"
+        glossary, products["product_category_name"] == glossary["_category"], "left"
     )
     return joined.withColumn(
         "product_category_name", F.coalesce(F.col("_category_en"), F.col("product_category_name"))
@@ -91,12 +93,17 @@ def merge_tables(
     geolocation: DataFrame,
     products: DataFrame | None = None,
     translation: DataFrame | None = None,
+    stage: Callable[[DataFrame, str], DataFrame] = lambda df, name: df,
 ) -> DataFrame:
     """Merge the raw tables into one row per order x item x review.
 
     Every order row survives (repeats kept); an order without items or
     reviews keeps one row with nulls there.  Without ``products`` the product
     columns are left out (the lean variant).
+
+    ``stage`` can write the finished seller and product sides.  Their size is
+    then known when the item joins are planned: where they fit they are
+    broadcast, and the items are only shuffled by order, not by seller.
     """
     centroids = geo_centroids(geolocation)
 
@@ -104,7 +111,7 @@ def merge_tables(
     orders_x = orders.join(buyers, "customer_id", "left")
 
     items_x = items.join(
-        attach_coordinates(sellers, centroids, "seller_zip_code_prefix", "seller"),
+        stage(attach_coordinates(sellers, centroids, "seller_zip_code_prefix", "seller"), "sellers"),
         "seller_id",
         "left",
     )
@@ -112,7 +119,7 @@ def merge_tables(
         prods = products.select(*PRODUCT_COLUMNS)
         if translation is not None:
             prods = translate_categories(prods, translation)
-        items_x = items_x.join(prods, "product_id", "left")
+        items_x = items_x.join(stage(prods, "products"), "product_id", "left")
 
     merged = orders_x.join(items_x, "order_id", "left").join(reviews, "order_id", "left")
     cols = [c for c in MERGED_COLUMNS if c in merged.columns]

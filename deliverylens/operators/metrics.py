@@ -830,14 +830,14 @@ def route_eta_buffer(fact: DataFrame, q: float = 0.9) -> DataFrame:
             F.percentile(F.col("delivery_delay"), F.lit(q)).alias("p90_delay"),
         )
         .where(F.col("rows") > 0)
-        .withColumn("buffer_days", F.greatest(F.ceil("p90_delay"), F.lit(0)).cast("bigint"))
+        .withColumn("buffer_days", F.greatest(F.ceil(F.round("p90_delay", 9)), F.lit(0)).cast("bigint"))
     )
 
 
 ROUTE_ETA_BUFFER_SQL = """
 SELECT shipping_route, count(delivery_delay)::BIGINT AS rows, count_if(is_late) * 100.0 / count(*) AS late_rate_pct,
        quantile_cont(delivery_delay, 0.9) AS p90_delay,
-       greatest(ceil(quantile_cont(delivery_delay, 0.9)), 0)::BIGINT AS buffer_days
+       greatest(ceil(round(quantile_cont(delivery_delay, 0.9), 9)), 0)::BIGINT AS buffer_days
 FROM fact WHERE shipping_route IS NOT NULL GROUP BY 1 HAVING count(delivery_delay) > 0
 """
 

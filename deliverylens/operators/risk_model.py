@@ -11,12 +11,15 @@ fact; classes are re-weighted because late rows are rare.
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deliverylens.functions.columns import haversine_km, try_parse_timestamp, whole_days
@@ -90,22 +93,32 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, imputer, assembler, scaler, features, model])
 
 
+def _saved(spark: SparkSession, model_path: str) -> PipelineModel | None:
+    """The first model whose save was finished, or None."""
+    try:
+        done = spark.read.schema("path string").json(f"{model_path}/finished-*").orderBy("path").first()
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    return PipelineModel.load(done["path"]) if done else None
+
+
 def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
-    """Fit the pipeline; with ``model_path``, reuse the model saved there
-    (models are saved once per data version, so refits are skipped)."""
-    if model_path:
-        try:
-            return PipelineModel.load(model_path)
-        except Exception:
-            # No readable model saved for this version yet: fit one below.
-            pass
+    """Fit the pipeline; with ``model_path``, reuse the model saved there.
+
+    Every save has a folder of its own and is marked as finished afterwards, so
+    a save that was cut short is never read and never in the way.
+    """
+    spark = train.sparkSession
+    if model_path and (saved := _saved(spark, model_path)):
+        return saved
     model = build_pipeline().fit(train)
     if model_path:
-        try:
-            model.write().save(model_path)
-        except Exception:
-            # Another run saved a model for this version first; use that one.
-            return PipelineModel.load(model_path)
+        attempt = uuid.uuid4().hex[:12]
+        path = f"{model_path}/model-{attempt}"
+        model.write().save(path)
+        spark.createDataFrame([(path,)], "path string").coalesce(1).write.json(f"{model_path}/finished-{attempt}")
     return model
 
 

@@ -66,12 +66,12 @@ def _no_stage(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def merged_orders(tables: dict[str, DataFrame]) -> DataFrame:
+def merged_orders(tables: dict[str, DataFrame], stage: Stage = _no_stage) -> DataFrame:
     """Raw tables -> merged order x item x review table, text as stored."""
     return merge_tables(
         tables["shop_orders"], tables["order_items"], tables["shop_customers"],
         tables["shop_sellers"], tables["order_reviews"], tables["geolocation"],
-        tables.get("shop_products"), tables.get("category_translation"),
+        tables.get("shop_products"), tables.get("category_translation"), stage,
     )
 
 
@@ -109,7 +109,7 @@ def standard_fact(merged: DataFrame, stage: Stage = _no_stage,
 def imputed_fact(merged: DataFrame, stage: Stage = _no_stage) -> DataFrame:
     """Merged table -> fact with comments and state-median coordinates."""
     delivered = stage(delivered_rows(merged), "imputed_delivered")
-    filled = impute_state_coordinates(impute_global_median(delivered, PRODUCT_SIZE_COLUMNS))
+    filled = impute_state_coordinates(impute_global_median(delivered, PRODUCT_SIZE_COLUMNS), stage)
     items = dedupe_latest_review(add_lead_times(filled))
     items = stage(items, "imputed_items")
     return trim_upper_quantile(items).select(*IMPUTED_FACT_COLUMNS)
@@ -125,7 +125,7 @@ def lean_fact(merged: DataFrame, stage: Stage = _no_stage) -> DataFrame:
         delivered_rows(merged, strict=False, timestamps=ORDER_TIMESTAMPS + ITEM_TIMESTAMPS),
         "lean_delivered",
     )
-    filled = impute_state_coordinates(delivered)
+    filled = impute_state_coordinates(delivered, stage)
     featured = add_lead_times(filled).withColumns(
         {
             "is_bad_review": bad_review_flag("review_score", 2),

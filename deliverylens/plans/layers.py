@@ -3,21 +3,19 @@ once per input version to the shared layer store and read back from there.
 
 Findings read the written standard fact instead of re-running the joins,
 the same way the analysis notebooks of a data team read the cleaned table.
-A layer's version combines the fingerprint of its input files with a hash
-of this package's code, so a change to either rebuilds it.
+A layer's version combines the fingerprint of its input files with the number
+of its format, so a change to either rebuilds it.
 """
 
 from __future__ import annotations
 
-import hashlib
-from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens.plans import facts, marts
 from deliverylens.plans.store import Layer, LayerStore, input_fingerprint
-from deliverylens.sources.raw import RAW_SCHEMAS, load_raw_tables, schema_of, table_path
+from deliverylens.sources.raw import RAW_SCHEMAS, load_raw_tables, table_path
 
 ALL_TABLES = list(RAW_SCHEMAS)
 LEAN_TABLES = [
@@ -25,21 +23,13 @@ LEAN_TABLES = [
 ]
 
 
-@cache
-def code_version() -> str:
-    root = Path(__file__).resolve().parents[1]
-    digest = hashlib.sha1()
-    for path in sorted(root.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(path.relative_to(root).as_posix().encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
+#: Raise this number when a change of the code changes what a layer holds.
+LAYER_FORMAT = 2
 
 
 def raw_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
     paths = [table_path(data_dir, t) for t in tables]
-    schemas = [schema_of(t) for t in tables]
-    return input_fingerprint(spark, paths, salt=code_version() + "|" + ",".join(tables), schemas=schemas)
+    return input_fingerprint(spark, paths, salt=f"{LAYER_FORMAT}|{','.join(tables)}")
 
 
 def _skip_delivered_stage(store: LayerStore, version: str):
@@ -59,7 +49,9 @@ def merged_layer(spark: SparkSession, data_dir: str, store: LayerStore | None =
     version = raw_version(spark, data_dir, tables)
     name = "merged_lean" if lean else "merged"
     return store.ensure(
-        name, version, lambda: facts.merged_orders(load_raw_tables(spark, data_dir, tables))
+        name, version, lambda: facts.merged_orders(
+            load_raw_tables(spark, data_dir, tables), lambda df, side: store.stage(df, f"{name}_{side}", version)
+        )
     )
 
 

@@ -11,7 +11,7 @@ checkpoint folder, keyed by a fingerprint of its inputs.
   place, which cuts lineage and survives the loss of executors.
 
 The root is ``spark.checkpoint.dir`` when the session names one (the shared
-folder on a cluster).  Only when it is unset does the store fall back to a
+folder on a cluster).  Only a local session may leave it unset and use a
 folder under ``spark.sql.warehouse.dir``.
 """
 
@@ -25,7 +25,6 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 _LOCKS: dict[str, threading.Lock] = {}
 _LOCKS_GUARD = threading.Lock()
@@ -44,51 +43,34 @@ def shared_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not spark.sparkContext.master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     return f"{warehouse.rstrip('/')}/deliverylens_checkpoints"
 
 
-_FINGERPRINTS: dict[tuple, str] = {}
 _FINISHED: dict[str, Layer] = {}
 
 
-def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "",
-                      schemas: list[StructType] | None = None) -> str:
+def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") -> str:
     """Fingerprint of the files behind ``paths``: their names, sizes and
     modification times, read from the file listing (no file data).
 
-    Within one process the result is remembered per listed file set (the
-    listing itself runs no job); Spark writers never reuse a file name, so a
-    rewritten input changes the set and is fingerprinted again.
+    It is taken anew at every call, so a table rewritten under the same file
+    name counts as changed.
     """
-    # A declared schema spares reading the Parquet footers just to list files.
-    readers = [spark.read.schema(sc) if sc is not None else spark.read for sc in (schemas or [None] * len(paths))]
-    listing = tuple(tuple(sorted(r.parquet(p).inputFiles())) for r, p in zip(readers, paths))
-    memo_key = (salt, tuple(paths), listing)
-    if memo_key in _FINGERPRINTS:
-        return _FINGERPRINTS[memo_key]
     # The binary-file source lists path, size and modification time of each
     # file; without its content column it reads no file data.
-    frames = [
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(p).select(
-            F.lit(p).alias("input"), "path", "length", F.col("modificationTime").cast("string")
-        )
-        for p in paths
-    ]
-    meta = frames[0]
-    for f in frames[1:]:
-        meta = meta.unionByName(f)
+    meta = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(paths)
     # Combine the per-file entries on the executors with two independent,
     # order-free hash sums, so the listing itself never reaches the driver.
-    entry = F.concat_ws("\x1f", *[F.col(c).cast("string") for c in meta.columns])
+    entry = F.concat_ws("\x1f", "path", F.col("length").cast("string"), F.unix_micros("modificationTime").cast("string"))
     sums = meta.agg(
         F.count(F.lit(1)).alias("files"),
         F.sum(F.pmod(F.xxhash64(F.lit(1), entry), F.lit(2_147_483_647))).alias("h1"),
         F.sum(F.pmod(F.xxhash64(F.lit(2), entry), F.lit(2_147_483_629))).alias("h2"),
     ).first()
-    digest = hashlib.sha1(f"{salt}|{sums['files']}|{sums['h1']}|{sums['h2']}".encode())
-    _FINGERPRINTS[memo_key] = digest.hexdigest()[:16]
-    return _FINGERPRINTS[memo_key]
+    return hashlib.sha1(f"{salt}|{sums['files']}|{sums['h1']}|{sums['h2']}".encode()).hexdigest()[:16]
 
 
 @dataclass

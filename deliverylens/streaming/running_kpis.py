@@ -11,7 +11,7 @@ checkpoint without losing or double-counting rows.
 
 No watermark is set: the KPIs must count rows that arrive long after their
 purchase date, so duplicate and aggregate state is kept for all keys (the
-state store spills to disk; RocksDB can be configured for very large state).
+recommended settings keep it in RocksDB on disk, Spark's default on the heap).
 """
 
 from __future__ import annotations
@@ -72,20 +72,22 @@ def daily_late_rate_stream(orders: DataFrame) -> DataFrame:
 
 def order_late_flags(orders: DataFrame) -> DataFrame:
     """(order_id, is_late) of each delivered order with a delivery time; the
-    static side of the seller stream, worth writing once before the stream
-    starts so that micro-batches join a two-column table."""
+    orders side of the seller scorecard, read with every result."""
     return _order_delay(orders).dropDuplicates(["order_id"]).select("order_id", "is_late")
 
 
-def seller_scorecard_stream(items: DataFrame, order_flags: DataFrame) -> DataFrame:
-    """Running item and late-item counts per seller; ``order_flags`` is a
-    table from ``order_late_flags``."""
-    counted_orders = order_flags
-    distinct_items = items.select("order_id", "order_item_id", "seller_id").dropDuplicates(
-        ["order_id", "order_item_id"]
-    )
-    joined = distinct_items.join(counted_orders, "order_id")
-    return joined.groupBy("seller_id").agg(
+def order_items_stream(items: DataFrame) -> DataFrame:
+    """Each item of an order once, as it first arrives, delivered or not."""
+    return items.select("order_id", "order_item_id", "seller_id").dropDuplicates(["order_id", "order_item_id"])
+
+
+def seller_counts(items: DataFrame, order_flags: DataFrame) -> DataFrame:
+    """Item and late-item counts per seller over the orders delivered by now.
+
+    Items often arrive before their order is delivered, so the orders are
+    joined when the result is read and not when an item passes.
+    """
+    return items.join(order_flags, "order_id").groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("items"),
         count_if(F.col("is_late")).alias("late_items"),
     )
@@ -153,9 +155,10 @@ def daily_late_rate(spark: SparkSession, orders_path: str, checkpoint: str, outp
 def seller_scorecard(spark: SparkSession, items_path: str, order_flags: DataFrame, checkpoint: str, output: str,
                      files_per_batch: int | None = None) -> DataFrame:
     items = read_stream(spark, items_path, "order_items", files_per_batch)
-    stream = seller_scorecard_stream(items, order_flags)
-    run_to_table(stream, checkpoint, output)
-    cur = current_rows(spark, output, ["seller_id"])
+    run_to_table(order_items_stream(items), checkpoint, output)
+    # A retried batch may have written its items twice.
+    arrived = spark.read.parquet(output).dropDuplicates(["order_id", "order_item_id"])
+    cur = seller_counts(arrived, order_flags)
     return cur.select("seller_id", "items", "late_items", pct("late_items", "items").alias("delay_rate_pct"))
 
 
