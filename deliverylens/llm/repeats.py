@@ -9,9 +9,11 @@ of phrases over a dictionary of distinct ones:
 * a trigger that occurs once rules out that any of its windows repeats;
 * phrases that are equal as a whole repeat as a whole, however many copies the
   corpus holds, and no byte of them is looked at again;
-* only distinct phrases under a common trigger need their windows put in order.
-  Windows are ordered by their rolling hash, in which equal windows are
-  neighbours, as they are in the order of corpus suffixes.
+* only distinct phrases under a common trigger need their suffixes sorted.  Equal
+  windows have equal triggers, so the dictionary's suffix array falls into
+  independent parts, one for each trigger.  Neighbours in it that agree in
+  ``length`` bytes are one string, and the parse tells how often the corpus
+  holds the phrases in which they stand.
 """
 
 from __future__ import annotations
@@ -30,8 +32,10 @@ U = np.uint64
 GRAM = 32
 #: Positions parsed at once; arrays of this size stay in the processor's cache.
 PIECE = 1 << 17
-#: Distinct phrases of one trigger whose windows are ordered within a task.
+#: Distinct phrases of one trigger whose suffixes are sorted within a task.
 PHRASES_AT_ONCE = 4096
+#: Bytes of phrases, whole triggers each, that are sorted together.
+SORTED_AT_ONCE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -132,51 +136,73 @@ def _cut_phrases(length: int):
     return run
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and lengths of the runs of True."""
-    edges = np.flatnonzero(np.diff(np.r_[0, flags.astype(np.int8), 0]))
-    return edges[::2], edges[1::2] - edges[::2]
+def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
+    """Place of each suffix in sorted order; those that agree in ``length`` bytes share one.
 
-
-def _window_hashes(phrases: list[bytes], length: int) -> list[np.ndarray]:
-    return [rolling_hashes(np.frombuffer(p, np.uint8), length)[0] for p in phrases]
-
-
-def _order_windows(length: int):
-    """Order the windows of all phrases of a trigger; yield the repeated ones as runs."""
-    names = ["row_key", "start", "n"]
-
-    def repeated(group: list[tuple]) -> Iterator[pa.RecordBatch]:
-        hashes = _window_hashes([g[3] for g in group], length)
-        sizes = [len(h) for h in hashes]
-        values, at = np.unique(np.concatenate(hashes), return_inverse=True)
-        often = np.bincount(at, np.repeat([g[2] for g in group], sizes), len(values))[at] > 1
-        for (key, start, copies, _), flags in zip(group, np.split(often, np.cumsum(sizes)[:-1])):
-            if copies == 1 and flags.any():
-                s, n = _runs(flags)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(s), key)), pa.array(s + start), pa.array(n)], names)
+    Suffixes are sorted by their first 8 bytes and then by twice as many each
+    time, as a pair of places already known.  ``length`` is at least 8.
+    """
+    key, size = data.astype(U), 1
+    while size < 8:
+        key[:-size] = key[:-size] << U(8 * size) | key[size:]
+        key[-size:] <<= U(8 * size)
+        size *= 2
+    while True:
+        order = np.argsort(key)
+        ordered = key[order]
+        places = np.empty(len(key), U)
+        places[order] = np.cumsum(np.r_[False, ordered[1:] != ordered[:-1]])
+        if size == length:
+            return places.astype(np.int64)
+        step = min(size, length - size)
+        key = places * U(len(places) + 1)
+        key[:-step] += places[step:] + U(1)
+        size += step
+
+
+def _sort_suffixes(length: int):
+    """Sort the suffixes of the phrases of each trigger; yield repeated windows as runs."""
+
+    def repeated(group: list[tuple]) -> pa.RecordBatch:
+        keys, starts, copies, phrases = zip(*group)
+        sizes = np.array([len(p) for p in phrases])
+        windows = sizes - length + 1
+        first = np.cumsum(windows) - windows
+        of = np.repeat(np.arange(len(group)), windows)
+        place = np.arange(len(of)) - first[of]
+        ranks = suffix_ranks(np.frombuffer(b"".join(phrases), np.uint8), length)[(np.cumsum(sizes) - sizes)[of] + place]
+        copies = np.array(copies)[of]
+        # Phrases with several copies repeat as a whole and are reported as such.
+        often = (np.bincount(ranks, copies)[ranks] > 1) & (copies == 1)
+        begins = often & ((place == 0) | ~np.r_[False, often[:-1]])
+        ends = often & ((place == windows[of] - 1) | ~np.r_[often[1:], False])
+        at = np.flatnonzero(begins)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.array(keys)[of[at]]), pa.array(np.array(starts)[of[at]] + place[at]), pa.array(np.flatnonzero(ends) - at + 1),
+        ], ["row_key", "start", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, at, held = [], None, 0
         for batch in batches:
             for key, start, trigger, copies, phrase in zip(*(c.to_pylist() for c in batch.columns)):
-                if trigger != at and held > 1 << 22:
-                    yield from repeated(group)
+                if trigger != at and held > SORTED_AT_ONCE:
+                    yield repeated(group)
                     group, held = [], 0
                 at = trigger
                 group.append((key, start, copies, phrase))
                 held += len(phrase)
         if group:
-            yield from repeated(group)
+            yield repeated(group)
 
     return run
 
 
 def _list_windows(length: int):
+    """Every window of each phrase by its rolling hash."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, start, trigger, copies, phrase in zip(*(c.to_pylist() for c in batch.columns)):
-                h = _window_hashes([phrase], length)[0]
+                h = rolling_hashes(np.frombuffer(phrase, np.uint8), length)[0]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(h), key)), pa.array(start + np.arange(len(h))), pa.array(np.full(len(h), copies)), pa.array(h.view(np.int64)),
                 ], ["row_key", "at", "copies", "window"])
@@ -235,9 +261,9 @@ def repeated_windows(texts: DataFrame, length: int, at_once: int = PHRASES_AT_ON
         .mapInArrow(_cut_phrases(length), "row_key long, start long, trigger long, copies long, number long, phrase binary"), "phrase-bytes",
     )
     columns = ["row_key", "start", "trigger", "copies", "phrase"]
-    ordered = (
+    neighbours = (
         cut.where(F.col("number") <= at_once).select(*columns).repartition("trigger").sortWithinPartitions("trigger")
-        .mapInArrow(_order_windows(length), "row_key long, start long, n long")
+        .mapInArrow(_sort_suffixes(length), "row_key long, start long, n long")
     )
     # Triggers with very many different phrases: the windows themselves are dealt out.
     listed = cut.where(F.col("number") > at_once).select(*columns).mapInArrow(_list_windows(length), "row_key long, at long, copies long, window long")
@@ -247,7 +273,7 @@ def repeated_windows(texts: DataFrame, length: int, at_once: int = PHRASES_AT_ON
     whole = shared.where("not differ").select("row_key", "start", F.col("n").cast("long")).union(
         shared.where("differ").join(copied, ["trigger", "content"]).select("row_key", "start", F.col("n").cast("long"))
     )
-    return whole.union(ordered).union(dealt)
+    return whole.union(neighbours).union(dealt)
 
 
 def remove_repeats(docs: DataFrame, length: int = 200, at_once: int = PHRASES_AT_ONCE) -> DataFrame:

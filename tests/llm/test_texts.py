@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from deliverylens.llm import decontamination, digest, repeats, tokenlength
 
 
@@ -44,6 +46,17 @@ def test_repeats_match_brute_force(spark):
     assert repeats.remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_suffixes_sort_by_their_first_bytes():
+    rng = random.Random(8)
+    for length in (8, 50, 200):
+        data = bytes(rng.choice(b"ab\0\xff") for _ in range(300)) * 2 + b"a" * 400
+        heads = [data[i:i + length] for i in range(len(data) - length + 1)]
+        ranks = repeats.suffix_ranks(np.frombuffer(data, np.uint8), length)[:len(heads)]
+        order = sorted(range(len(heads)), key=heads.__getitem__)
+        for a, b in zip(order, order[1:]):
+            assert ranks[a] == ranks[b] if heads[a] == heads[b] else ranks[a] < ranks[b]
+
+
 def test_digests_follow_the_document_order(spark):
     rng = random.Random(2)
     rows = [(i, None if i == 4 else "".join(rng.choice("abcdeé ") for _ in range(rng.choice([0, 1, 5, 400])))) for i in range(60)]
@@ -90,6 +103,13 @@ def test_contamination_matches_brute_force(spark):
     assert sorted(map(tuple, got.collect())) == hits_by_brute_force(docs, items, 4)
 
 
+def test_documents_without_an_id_are_judged_by_their_own_text(spark):
+    docs = spark.createDataFrame([(None, "x one two"), (None, "other words"), (None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one two")], "item_id long, text string")
+    got = decontamination.contamination(docs, items, 2).collect()
+    assert sorted((r.n_words, r.n_hit, r.n_items, r.contaminated) for r in got) == [(0, 0, 0, False), (2, 0, 0, False), (3, 2, 0, True)]
+
+
 def test_proximity_allows_other_words_between(spark):
     docs = spark.createDataFrame([(1, "one two extra three"), (2, "one two"), (3, "one two three")], "doc_id long, text string")
     items = spark.createDataFrame([(7, "one two three")], "item_id long, text string")
