@@ -114,9 +114,13 @@ class WordEncoder:
         self.pieces = Pieces()
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of a text without spaces: a word with closing punctuation is cut there."""
+        """Ids of a text without spaces: a word with closing punctuation is cut there.
+
+        Some letters turn into a letter and a combining mark, which the
+        tokenizer joins to the punctuation; such words stay whole.
+        """
         word = piece.rstrip(".,;:!?")
-        if len(word) < len(piece) and word and word[-1].isalpha():
+        if len(word) < len(piece) and word and unicodedata.normalize("NFC", word[-1]).lower()[-1].isalpha():
             return self._word(word) + self._word(piece[len(word):])
         return self._word(piece)
 

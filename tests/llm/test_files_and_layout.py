@@ -13,6 +13,7 @@ from deliverylens.llm import mixing, sharding, tokenids, warc
 ODD_TEXTS = [
     "İstanbul ΣΑΣ don't WON'T. 'S x's", "áb É.  x\x1cy\x85z w", "<|endoftext|>. hi",
     "ß ẞ ǅ ﬁ. ...,a.b,.c!? 12a3.4,", "\r\n\t a\tb", None, "", "plain words, plain words.", "\U0001d49c ªº.",
+    "İ. \ufb2a, \u0958!",  # letters that the tokenizer takes apart
 ]
 
 
