@@ -55,12 +55,12 @@ def term_counts(words: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _lookup(docs: DataFrame, items: DataFrame, window_words: int, slop: int) -> DataFrame:
-    """(doc_id, text_hash, start, length, item_ids) of matches, and a row per document.
+    """(doc_id, row_key, start, length, item_ids) of matches, and a row per document.
 
     The document's own row has null item_ids and its number of words as start:
     the index holds the end of each document as the position of an empty word.
     """
-    words = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), words_of(F.col("text")).alias("words"))
+    words = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), words_of(F.col("text")).alias("words"))
     windows = staged(item_windows(items, window_words).groupBy("terms").agg(F.collect_set("item_id").alias("item_ids")), "windows")
     terms = staged(windows.select(F.explode("terms").alias("term")).distinct(), "terms")
     counts = staged(term_counts(words, terms), "term-counts")
@@ -78,10 +78,10 @@ def _lookup(docs: DataFrame, items: DataFrame, window_words: int, slop: int) ->
         same = F.forall("terms", lambda t: F.array_contains(around, t))
     else:
         same = (start >= 0) & (F.slice("words", F.greatest(start, F.lit(0)) + 1, width) == F.col("terms"))
-    postings = words.select("doc_id", "text_hash", "words", F.posexplode(F.array_append("words", F.lit(""))).alias("at", "term"))
+    postings = words.select("doc_id", "row_key", "words", F.posexplode(F.array_append("words", F.lit(""))).alias("at", "term"))
     return _union([
         postings.join(F.broadcast(block), "term").where(F.col("terms").isNull() | same)
-        .select("doc_id", "text_hash", F.greatest(start, F.lit(0)).alias("start"), width.alias("length"), "item_ids")
+        .select("doc_id", "row_key", F.greatest(start, F.lit(0)).alias("start"), width.alias("length"), "item_ids")
         for block in _blocks(anchors, "term", ROWS_AT_ONCE)
     ])
 
@@ -93,7 +93,7 @@ def phrase_matches(docs: DataFrame, items: DataFrame, window_words: int = 10, sl
     occur word by word.  Otherwise a proximity match is enough: all its words
     within ``slop`` words before and after their place around the rarest one.
     """
-    return _lookup(docs, items, window_words, slop).where("item_ids is not null").drop("text_hash")
+    return _lookup(docs, items, window_words, slop).where("item_ids is not null").drop("row_key")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) -> DataFrame:
@@ -106,15 +106,14 @@ def contamination(docs: DataFrame, items: DataFrame, window_words: int = 10) ->
     not listed.  Repeated rows each get the result; other columns are ignored.
     """
     found = staged(_lookup(docs, items, window_words, 0), "matches")
-    key = ["doc_id", "text_hash"]
     matches = found.where("item_ids is not null")
-    hits = matches.select(*key, F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at")).distinct()
-    listed = matches.select(*key, F.explode_outer(F.col("item_ids").cast("array<string>")).alias("item_id")).distinct()
-    result = hits.groupBy(*key).agg(F.count("*").alias("n_hit")).join(
-        listed.groupBy(*key).agg(F.array_sort(F.collect_list("item_id")).alias("item_ids")), key
+    hits = matches.select("row_key", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("at")).distinct()
+    listed = matches.select("row_key", F.explode_outer(F.col("item_ids").cast("array<string>")).alias("item_id")).distinct()
+    result = hits.groupBy("row_key").agg(F.count("*").alias("n_hit")).join(
+        listed.groupBy("row_key").agg(F.array_sort(F.collect_list("item_id")).alias("item_ids")), "row_key"
     )
     ids = F.coalesce("item_ids", F.array().cast("array<string>"))
-    return found.where("item_ids is null").select(*key, F.col("start").cast("long").alias("n_words")).join(result, key, "left").select(
+    return found.where("item_ids is null").select("doc_id", "row_key", F.col("start").cast("long").alias("n_words")).join(result, "row_key", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.size(ids).cast("long").alias("n_items"),
         F.sha2(F.array_join(ids, ","), 256).alias("items_sha256"), F.col("n_hit").isNotNull().alias("contaminated"),
     )
