@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.operators import approx, cleaning, hypothesis, lateness, metrics, quality, ranking, regional, risk_model
+from deliverylens.operators import approx, cleaning, hypothesis, lateness, metrics, prevention, quality, ranking, regional, risk_model
 from deliverylens.operators.joins import geo_centroids as _geo_centroids
 from deliverylens.operators.joins import translate_categories
 from deliverylens.plans import facts, layers, marts, report
@@ -659,3 +659,20 @@ def dispatch_sla_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which stage of a delivery makes late ones late."""
     return lateness.lateness_breakdown(_fact(spark, data_dir))
+
+
+# --- warnings and remedies ---------------------------------------------------------------
+
+def delay_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open orders whose promise is still ahead, with days left and the chance of a late delivery."""
+    return prevention.delay_alerts(merged_orders(spark, data_dir))
+
+
+def eta_buffer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late rate and promise error per quarter, had routes been given buffers learned before it."""
+    return prevention.eta_buffer_backtest(_fact(spark, data_dir))
+
+
+def late_comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of review comments by how much more often late orders hold them."""
+    return prevention.late_comment_terms(cleaned_imputed(spark, data_dir))
