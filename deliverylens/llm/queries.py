@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.llm import decontamination, digest, mixing, repeats, sharding, simhash, tokenids, tokenlength, toxicity, warc
+from deliverylens.llm import decontamination, digest, languagemodel, mixing, repeats, sharding, simhash, tokenids, tokenlength, toxicity, warc
 from deliverylens.llm.common import new_folder, read_table
 
 #: Score from which a document counts as toxic.
@@ -104,3 +104,9 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and greedy word pieces of every document."""
     return tokenlength.token_lengths(read_table(spark, data_dir, "documents"), _tokenizer())
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of every document under a language model that never saw a tenth of them."""
+    never_seen = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
+    return languagemodel.text_scores(read_table(spark, data_dir, "documents"), never_seen)
