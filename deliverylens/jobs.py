@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.operators import approx, cleaning, hypothesis, lateness, metrics, prevention, quality, ranking, regional, risk_model
+from deliverylens.operators import approx, cleaning, hubs, hypothesis, lateness, metrics, prevention, quality, ranking, regional, risk_model
 from deliverylens.operators.joins import geo_centroids as _geo_centroids
 from deliverylens.operators.joins import translate_categories
 from deliverylens.plans import facts, layers, marts, report
@@ -676,3 +676,10 @@ def eta_buffer_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_comment_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of review comments by how much more often late orders hold them."""
     return prevention.late_comment_terms(cleaned_imputed(spark, data_dir))
+
+
+def consolidation_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a consolidation hub would stand in each destination state: the point nearest to its buyers on average, beside the state's late rate and today's shipping distance."""
+    store = LayerStore(spark)
+    fact, version = layers.fact_version(spark, data_dir, store)
+    return hubs.consolidation_hubs(store.read(fact), lambda df, name: store.stage(df, name, version))

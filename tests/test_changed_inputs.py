@@ -27,7 +27,9 @@ def rewrite(df, path, aside):
 
 def test_a_table_rewritten_in_place_is_read_again(spark, small_dir, tmp_path):
     data_dir = tmp_path / "tables"
-    shutil.copytree(small_dir, data_dir, ignore=lambda d, names: [n for n in names if n.removesuffix(".parquet") not in RAW_TABLES])
+    data_dir.mkdir()  # a copied folder would keep the mode of the given one, which can be read-only
+    for table in RAW_TABLES:
+        shutil.copyfile(f"{small_dir}/{table}.parquet", data_dir / f"{table}.parquet")
     before = jobs.merged_orders(spark, str(data_dir)).count()
     orders = read_table(spark, small_dir, "shop_orders").where(F.xxhash64("order_id") % 2 == 0)
     rewrite(orders, data_dir / "shop_orders.parquet", tmp_path / "aside.parquet")
