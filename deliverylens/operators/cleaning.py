@@ -215,3 +215,34 @@ def mean_review_per_order(reviews: DataFrame) -> DataFrame:
         F.avg("review_score").alias("avg_review_score"),
         F.max(try_parse_timestamp("review_creation_date")).alias("latest_review_date"),
     )
+
+
+# Medians and cuts from kept counts ------------------------------------------------
+
+#: What the facts' medians are taken of: (column, column of its group or None).
+MEDIAN_COLUMNS = [(c, None) for c in PRODUCT_SIZE_COLUMNS] + [
+    (f"{role}_{axis}", f"{role}_state") for role in ("customer", "seller") for axis in ("lat", "lng")
+]
+
+
+def value_counts(df: DataFrame, columns: list[tuple[str, str | None]], *keys: str) -> DataFrame:
+    """(name, grp, value, n): how often each value of each column occurs in its group.
+
+    Counts of separate rows add up, so they can be kept and corrected by those
+    of the rows that come and go.  ``keys`` are further columns to count by.
+    """
+    entries = [
+        F.struct(F.lit(c).alias("name"), (F.col(g) if g else F.lit(None)).cast("string").alias("grp"), F.col(c).cast("double").alias("value"))
+        for c, g in columns
+    ]
+    each = df.select(*keys, F.explode(F.array(*entries)).alias("e")).select(*keys, "e.*").where("value is not null")
+    return each.groupBy(*keys, "name", "grp", "value").agg(F.count("*").alias("n"))
+
+
+def quantiles_of_counts(counts: DataFrame, quantiles: dict[str, float], by_group: bool = False) -> DataFrame:
+    """The exact interpolated quantile of each named column, in one row or one per non-null ``grp``."""
+    rows = counts.where(F.col("name").isin(*quantiles))
+    grouped = rows.where("grp is not null").groupBy("grp") if by_group else rows.groupBy()
+    return grouped.agg(*[
+        F.percentile(F.when(F.col("name") == c, F.col("value")), F.lit(q), F.col("n")).alias(f"_quantile_{c}") for c, q in quantiles.items()
+    ])

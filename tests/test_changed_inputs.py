@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from deliverylens import jobs
 from deliverylens.operators import metrics, risk_model
 from deliverylens.plans import facts, incremental
+from deliverylens.plans.parts import part_of
 from deliverylens.plans.store import LayerStore
 from deliverylens.sources.raw import read_table
 from deliverylens.streaming import running_kpis
@@ -54,6 +55,38 @@ def test_two_deltas_equal_a_full_build(spark, small_dir, tmp_path):
     assert_same_rows(fact.collect(), facts.standard_fact(facts.merged_orders(tables)).collect())
 
 
+def test_a_delta_rewrites_only_the_parts_it_touches(spark, small_dir, tmp_path):
+    tables = {t: read_table(spark, small_dir, t) for t in RAW_TABLES}
+    late = F.pmod(F.xxhash64("order_id"), F.lit(100)) == 3
+    stored = tables | {t: tables[t].where(~late) for t in incremental.DELTA_KEYS}
+    deltas = {t: tables[t].where(late) for t in incremental.DELTA_KEYS}
+    keeper = incremental.FactKeeper(LayerStore(spark, str(tmp_path / "store")), parts=200)
+    keeper.start("start", stored)
+    after = keeper.upsert("start", stored, deltas)
+    touched = {r[0] for r in tables["shop_orders"].where(late).select(part_of("order_id", 200)).distinct().collect()}
+    assert 0 < len(touched) < 100
+    for table in (keeper.merged, keeper.items, keeper.counts):
+        old, new = table.folders("start"), table.folders(after)
+        assert {part for part in new if new[part] != old.get(part)} <= touched
+        assert {part for part in old if new.get(part) == old[part]} >= set(old) - touched
+    # Thresholds come from the kept counts, and equal those over all rows.
+    merged = facts.merged_orders(tables)
+    assert_same_rows(keeper.facts(after).standard().collect(), facts.standard_fact(merged).collect())
+    assert_same_rows(keeper.facts(after).imputed().collect(), facts.imputed_fact(merged).collect())
+    # The state before the delta stays readable.
+    assert_same_rows(keeper.facts("start").standard().collect(), facts.standard_fact(facts.merged_orders(stored)).collect())
+
+
+def test_deleted_values_leave_the_counts(spark, small_dir, tmp_path):
+    tables = {t: read_table(spark, small_dir, t) for t in RAW_TABLES}
+    keeper = incremental.FactKeeper(LayerStore(spark, str(tmp_path / "store")), parts=5)
+    keeper.start("start", tables)
+    # Made-up change: every delivered order turns out canceled.
+    canceled = {"shop_orders": tables["shop_orders"].where("order_status = 'delivered'").withColumn("order_status", F.lit("canceled"))}
+    kept = keeper.facts(keeper.upsert("start", tables, canceled))
+    assert kept.totals.collect() == [] and kept.standard().collect() == []
+
+
 def test_items_count_once_their_order_is_delivered(spark, small_dir, tmp_path):
     orders = read_table(spark, small_dir, "shop_orders")
     early = running_kpis.order_late_flags(orders.where(F.xxhash64("order_id") % 2 == 0))
