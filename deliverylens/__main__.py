@@ -62,6 +62,11 @@ def main(argv: list[str] | None = None) -> None:
     imp.add_argument("--table", action="append", required=True, metavar="NAME=CSV_PATH")
     imp.add_argument("--out", required=True)
     imp.add_argument("--master")
+    current = sub.add_parser("current-export", help="print the folder of the latest BI export")
+    current.add_argument("job", choices=["orders_master", "aggregated_summary"])
+    current.add_argument("--table", help="also let this table of the catalog show it")
+    current.add_argument("--master")
+    current.add_argument("--checkpoint-dir", help="shared folder for written layers, if the cluster names none")
     args = parser.parse_args(argv)
 
     table = job_table()
@@ -81,6 +86,15 @@ def main(argv: list[str] | None = None) -> None:
         args.job, args.shuffle_partitions, args.checkpoint_dir = "import", None, None
         import_raw_exports(session(args), exports, args.out).show(truncate=False)
         return
+    if args.command == "current-export":
+        from deliverylens.plans import layers
+
+        args.shuffle_partitions = None
+        spark = session(args)
+        print(layers.current_export(spark, args.job))
+        if args.table:
+            layers.publish_table(spark, args.job, args.table)
+        return
     if args.job not in table:
         parser.error(f"unknown job {args.job!r}; see 'list'")
     spark = session(args)

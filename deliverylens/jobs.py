@@ -17,7 +17,7 @@ from deliverylens.operators import approx, cleaning, hubs, hypothesis, lateness,
 from deliverylens.operators.joins import geo_centroids as _geo_centroids
 from deliverylens.operators.joins import translate_categories
 from deliverylens.plans import facts, layers, marts, report
-from deliverylens.plans.store import LayerStore
+from deliverylens.plans.store import LayerStore, input_fingerprint, is_single_file
 from deliverylens.sources import csv_files
 from deliverylens.sources.raw import ORDER_TIMESTAMPS, read_table, schema_of, table_path
 from deliverylens.streaming import running_kpis
@@ -531,17 +531,21 @@ def validate_raw_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- streams ------------------------------------------------------------------------
 
 #: Raise this number when a change of the code changes what a stream keeps.
-STREAM_FORMAT = 2
+STREAM_FORMAT = 3
 
 
 def _stream_dirs(spark: SparkSession, data_dir: str, name: str, tables: list[str]) -> tuple[str, str]:
     """Checkpoint and output folders of a stream, keyed by the tables' paths
     (not their content): files that arrive later are picked up by the same
-    checkpoint, counted once, on top of what was already counted."""
+    checkpoint, counted once, on top of what was already counted.  A table that
+    is one file has no later files: once rewritten, it is counted anew."""
     store = LayerStore(spark)
-    key = hashlib.sha1(
-        "|".join([f"format {STREAM_FORMAT}", *[table_path(data_dir, t) for t in tables]]).encode()
-    ).hexdigest()[:16]
+    parts = [f"format {STREAM_FORMAT}"]
+    for path in (table_path(data_dir, t) for t in tables):
+        parts.append(path)
+        if is_single_file(spark, path):
+            parts.append(input_fingerprint(spark, [path]))
+    key = hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
     base = f"{store.root}/streams/{name}/v={key}"
     return f"{base}/checkpoint", f"{base}/output"
 

@@ -14,7 +14,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from deliverylens.plans import facts, marts
+from deliverylens.plans.pointer import Pointer
 from deliverylens.plans.store import Layer, LayerStore, input_fingerprint
+from deliverylens.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from deliverylens.sources.raw import RAW_SCHEMAS, load_raw_tables, table_path
 
 ALL_TABLES = list(RAW_SCHEMAS)
@@ -24,7 +26,7 @@ LEAN_TABLES = [
 
 
 #: Raise this number when a change of the code changes what a layer holds.
-LAYER_FORMAT = 2
+LAYER_FORMAT = 3
 
 
 def raw_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
@@ -80,15 +82,52 @@ MARTS = {"orders_master": marts.orders_master, "aggregated_summary": marts.aggre
 
 def mart_layer(spark: SparkSession, data_dir: str, name: str,
                store: LayerStore | None = None) -> Layer:
-    """Export a BI extract of the standard fact as CSV with title-case headers."""
+    """Export a BI extract of the standard fact as CSV with title-case headers.
+
+    The finished export becomes the current one (see ``current_export``).
+    """
     store = store or LayerStore(spark)
     fact = fact_layer(spark, data_dir, "standard", store)
     version = Path(fact.path).parent.name.removeprefix("v=")
-    return store.ensure(
+    export = store.ensure(
         name, version,
         lambda: marts.with_title_headers(MARTS[name](store.read(fact))),
-        fmt="csv", options=marts.CSV_OPTIONS, read_options={**marts.CSV_OPTIONS, "multiLine": "true"},
+        fmt="csv", options=WRITE_OPTIONS, read_options=READ_OPTIONS,
     )
+    _export_pointer(store, name).move(export.path)
+    return export
+
+
+def _export_pointer(store: LayerStore, name: str) -> Pointer:
+    return Pointer(store.spark, f"{store.root}/exports/{name}")
+
+
+def current_export(spark: SparkSession, name: str, store: LayerStore | None = None) -> str | None:
+    """Folder of the latest finished export of a BI extract, or None before the first.
+
+    A store holds the exports of one marketplace; whichever was finished last
+    is the current one.
+    """
+    entry = _export_pointer(store or LayerStore(spark), name).current()
+    return entry["path"] if entry else None
+
+
+def publish_table(spark: SparkSession, name: str, table: str, store: LayerStore | None = None) -> None:
+    """Let the catalog's ``table`` show the current export of the extract ``name``.
+
+    The table keeps its name; its location moves in one step.  BI tools that
+    read through the catalog need no path.
+    """
+    path = current_export(spark, name, store)
+    if path is None:
+        raise ValueError(f"{name} was never exported")
+    if spark.catalog.tableExists(table):
+        quoted = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{quoted}'")
+        spark.catalog.refreshTable(table)
+    else:
+        typed = spark.read.options(**READ_OPTIONS, inferSchema="true").csv(path).schema
+        spark.catalog.createTable(table, path=path, source="csv", schema=typed, **READ_OPTIONS)
 
 
 def fact_version(spark: SparkSession, data_dir: str, store: LayerStore | None = None) -> tuple[Layer, str]:

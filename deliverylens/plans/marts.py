@@ -38,19 +38,6 @@ def with_title_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[title_case(c) for c in df.columns])
 
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": ""}
-
-
-def export_csv(df: DataFrame, path: str, title_headers: bool = True) -> None:
-    """Write a header CSV to ``path``, which must not exist yet (the jobs
-    export through the layer store, where a new export supersedes the old)."""
-    out = with_title_headers(df) if title_headers else df
-    writer = out.write.mode("errorifexists")
-    for k, v in CSV_OPTIONS.items():
-        writer = writer.option(k, v)
-    writer.csv(path)
-
-
 def with_calendar(fact: DataFrame) -> DataFrame:
     return fact.withColumns(
         {

@@ -73,6 +73,12 @@ def input_fingerprint(spark: SparkSession, paths: list[str], salt: str = "") ->
     return hashlib.sha1(f"{salt}|{sums['files']}|{sums['h1']}|{sums['h2']}".encode()).hexdigest()[:16]
 
 
+def is_single_file(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` is one file and not a folder of files."""
+    found = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(path).select("path").first()
+    return found is not None and found["path"].rsplit("/", 1)[-1] == path.rstrip("/").rsplit("/", 1)[-1]
+
+
 @dataclass
 class Layer:
     name: str
@@ -110,7 +116,9 @@ class LayerStore:
                 .limit(1)
                 .collect()
             )
-        except AnalysisException:
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if not rows:
             return None

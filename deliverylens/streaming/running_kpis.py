@@ -3,7 +3,10 @@
 Each stream reads a raw table as it arrives (new Parquet files in a folder),
 keeps its state in the checkpoint folder, and writes every micro-batch's
 updated rows to a folder of its own under the batch id.  The current result
-is, per key, the row of the latest batch (``current_rows``).  ``start`` runs
+is, per key, the row of the latest batch (``current_rows``).  Every so many
+batches their current rows are merged into one base, and readers take the base
+and the batches after it, so a result costs as much as its keys, however long
+the stream has run.  ``start`` runs
 a stream continuously; the jobs process what has arrived and stop.  A batch
 retried after a failure writes a second folder holding the same rows, which
 readers collapse; nothing is deleted, and a restart resumes from the
@@ -23,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from deliverylens.functions.columns import count_if, late_flag, pct, try_parse_timestamp, whole_days
+from deliverylens.plans.pointer import Pointer
 from deliverylens.sources.raw import schema_of
 
 
@@ -108,37 +112,68 @@ def latest_review_stream(reviews: DataFrame) -> DataFrame:
     return reviews.groupBy("order_id").agg(pick.alias("_latest"))
 
 
-def _batch_writer(output: str):
+#: Batches between two merges.
+MERGE_EVERY = 20
+
+
+def _base(spark: SparkSession, output: str) -> Pointer:
+    return Pointer(spark, f"{output}_merged")
+
+
+def merge_batches(spark: SparkSession, output: str, keys: list[str], upto: int) -> None:
+    """Merge the current rows of all batches up to ``upto`` into a new base.
+
+    Readers switch to it when it is finished.  A merge that stops halfway
+    leaves them with the old base and the batches, which stay in place.
+    """
+    path = f"{output}_merged/base-{uuid.uuid4().hex[:12]}"
+    current_rows(spark, output, keys, upto).write.mode("errorifexists").parquet(path)
+    _base(spark, output).move(path, upto)
+
+
+def _batch_writer(output: str, keys: list[str], merge_every: int):
     # Each attempt of a batch writes its own folder; a retried batch holds the
     # same rows as its first attempt, and readers take one row per key.
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         attempt = uuid.uuid4().hex[:12]
         batch.write.mode("errorifexists").parquet(f"{output}/batch_id={batch_id}/attempt={attempt}")
+        if (batch_id + 1) % merge_every == 0:
+            merge_batches(batch.sparkSession, output, keys, batch_id)
     return write_batch
 
 
-def start(stream: DataFrame, checkpoint: str, output: str, interval: str | None = None) -> StreamingQuery:
+def start(stream: DataFrame, checkpoint: str, output: str, keys: list[str], interval: str | None = None,
+          merge_every: int = MERGE_EVERY) -> StreamingQuery:
     """Start the stream, writing each batch's updated rows under
-    ``output/batch_id=<n>`` (idempotent per batch).  With ``interval`` (for
+    ``output/batch_id=<n>`` (idempotent per batch); ``keys`` identify a row of
+    the result.  With ``interval`` (for
     example '1 minute') it keeps running and picks up new files; without, it
     processes what is available and stops."""
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_batch_writer(output))
+        .foreachBatch(_batch_writer(output, keys, merge_every))
     )
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return writer.start()
 
 
-def run_to_table(stream: DataFrame, checkpoint: str, output: str) -> None:
+def run_to_table(stream: DataFrame, checkpoint: str, output: str, keys: list[str]) -> None:
     """Process everything available, then stop."""
-    start(stream, checkpoint, output).awaitTermination()
-
-
-def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
-    """Per key, the row written by the latest batch."""
-    rows = spark.read.parquet(output)
+    start(stream, checkpoint, output, keys).awaitTermination()
+
+
+def current_rows(spark: SparkSession, output: str, keys: list[str], upto: int | None = None) -> DataFrame:
+    """Per key, the row written by the latest batch (of those up to ``upto``)."""
+    rows = spark.read.parquet(output).withColumn("attempt", F.col("attempt").cast("string"))
+    if upto is not None:
+        rows = rows.where(F.col("batch_id") <= upto)
+    base = _base(spark, output).current()
+    if base is not None:
+        merged = spark.read.schema(rows.drop("batch_id", "attempt").schema).parquet(base["path"])
+        rows = rows.where(F.col("batch_id") > base["upto"]).unionByName(
+            merged.withColumns({"batch_id": F.lit(-1), "attempt": F.lit("")})
+        )
     w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"), F.asc("attempt"))
     return rows.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id", "attempt")
 
@@ -146,7 +181,7 @@ def current_rows(spark: SparkSession, output: str, keys: list[str]) -> DataFrame
 def daily_late_rate(spark: SparkSession, orders_path: str, checkpoint: str, output: str,
                     files_per_batch: int | None = None) -> DataFrame:
     orders = read_stream(spark, orders_path, "shop_orders", files_per_batch)
-    run_to_table(daily_late_rate_stream(orders), checkpoint, output)
+    run_to_table(daily_late_rate_stream(orders), checkpoint, output, ["purchase_date"])
     cur = current_rows(spark, output, ["purchase_date"])
     return cur.select("purchase_date", "delivered_orders", "late_orders",
                       pct("late_orders", "delivered_orders").alias("late_rate_pct"))
@@ -155,17 +190,15 @@ def daily_late_rate(spark: SparkSession, orders_path: str, checkpoint: str, outp
 def seller_scorecard(spark: SparkSession, items_path: str, order_flags: DataFrame, checkpoint: str, output: str,
                      files_per_batch: int | None = None) -> DataFrame:
     items = read_stream(spark, items_path, "order_items", files_per_batch)
-    run_to_table(order_items_stream(items), checkpoint, output)
-    # A retried batch may have written its items twice.
-    arrived = spark.read.parquet(output).dropDuplicates(["order_id", "order_item_id"])
-    cur = seller_counts(arrived, order_flags)
+    run_to_table(order_items_stream(items), checkpoint, output, ["order_id", "order_item_id"])
+    cur = seller_counts(current_rows(spark, output, ["order_id", "order_item_id"]), order_flags)
     return cur.select("seller_id", "items", "late_items", pct("late_items", "items").alias("delay_rate_pct"))
 
 
 def latest_review(spark: SparkSession, reviews_path: str, checkpoint: str, output: str,
                   files_per_batch: int | None = None) -> DataFrame:
     reviews = read_stream(spark, reviews_path, "order_reviews", files_per_batch)
-    run_to_table(latest_review_stream(reviews), checkpoint, output)
+    run_to_table(latest_review_stream(reviews), checkpoint, output, ["order_id"])
     cur = current_rows(spark, output, ["order_id"])
     return cur.select(
         "order_id",

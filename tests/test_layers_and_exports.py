@@ -81,6 +81,27 @@ def test_bi_exports_have_title_case_headers(spark, small_dir):
     assert master.count() == min(30000, jobs.cleaned_standard(spark, small_dir).count())
 
 
+def test_the_current_export_is_found_and_whole(spark, odd_dir, small_dir, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    assert layers.current_export(spark, "orders_master", store) is None
+    first = layers.mart_layer(spark, small_dir, "orders_master", store)
+    layers.publish_table(spark, "orders_master", "bi_orders", store)
+    # An export that stopped before it was finished changes nothing.
+    os.makedirs(tmp_path / "exports" / "orders_master" / "entry-000000002-stopped" / "_temporary")
+    assert layers.current_export(spark, "orders_master", store) == first.path
+    assert spark.table("bi_orders").count() == first.rows
+
+    second = layers.mart_layer(spark, odd_dir, "orders_master", store)
+    assert layers.current_export(spark, "orders_master", store) == second.path != first.path
+    layers.publish_table(spark, "orders_master", "bi_orders", store)
+    assert spark.table("bi_orders").count() == second.rows
+    # Text is exported unchanged, spaces at its ends included.
+    cities = {r[0] for r in spark.table("bi_orders").select("Customer City").distinct().collect()}
+    fact = store.read(layers.fact_layer(spark, odd_dir, "standard", store))
+    assert cities == {r[0] for r in fact.select("customer_city").distinct().collect()}
+    assert any(c != c.strip() for c in cities if c)
+
+
 def test_quarantine_holds_the_counted_rows(spark, odd_dir):
     report = {(r["table_name"], r["rule"]): r["broken_rows"] for r in jobs.validate_raw_inputs(spark, odd_dir).collect()}
     store = LayerStore(spark)

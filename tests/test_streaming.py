@@ -68,7 +68,7 @@ def test_running_stream_picks_up_new_files(spark, small_dir, tmp_path):
     write_in_pieces(first, str(incoming), 1)
     ck, out = str(tmp_path / "ck"), str(tmp_path / "out")
     stream = running_kpis.daily_late_rate_stream(running_kpis.read_stream(spark, str(incoming), "shop_orders"))
-    query = running_kpis.start(stream, ck, out, interval="1 second")
+    query = running_kpis.start(stream, ck, out, ["purchase_date"], interval="1 second")
     try:
         query.processAllAvailable()
         write_in_pieces(second, str(incoming), 1, start=1)
@@ -95,3 +95,50 @@ def test_stream_job_counts_files_that_arrive_later(spark, small_dir, tmp_path):
     expected = duck(small_dir).execute(running_kpis.DAILY_LATE_RATE_SQL).fetchall()
     assert_same_rows(got.collect(), expected)
     assert before < got.agg(F.sum("delivered_orders")).first()[0]
+
+
+def test_merged_batches_give_the_same_rows(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_kpis, "merge_batches", stops_halfway(running_kpis.merge_batches))
+    orders = read_table(spark, small_dir, "shop_orders")
+    incoming, ck, out = (str(tmp_path / name) for name in ("incoming", "ck", "out"))
+    write_in_pieces(orders, incoming, 7)
+    stream = running_kpis.daily_late_rate_stream(running_kpis.read_stream(spark, incoming, "shop_orders", 1))
+    expected = [r[:3] for r in duck(small_dir).execute(running_kpis.DAILY_LATE_RATE_SQL).fetchall()]
+    # The first merge stops before its base is published; the stream goes on from its checkpoint.
+    try:
+        running_kpis.start(stream, ck, out, ["purchase_date"], merge_every=3).awaitTermination()
+    except Exception as stopped:
+        assert "stopped halfway" in str(stopped)
+    assert running_kpis._base(spark, out).current() is None
+    running_kpis.start(stream, ck, out, ["purchase_date"], merge_every=3).awaitTermination()
+    assert_same_rows(running_kpis.current_rows(spark, out, ["purchase_date"]).collect(), expected)
+    base = running_kpis._base(spark, out).current()
+    assert base["upto"] >= 5
+    # A result reads the base and the batches after it, one row a key in the base.
+    merged = spark.read.parquet(base["path"])
+    assert merged.count() == merged.select("purchase_date").distinct().count()
+
+
+def stops_halfway(merge):
+    """The merge, failing the first time after its rows are written."""
+    calls = []
+
+    def first_fails(spark, output, keys, upto):
+        calls.append(upto)
+        if len(calls) == 1:
+            running_kpis.current_rows(spark, output, keys, upto).write.parquet(f"{output}_merged/base-unfinished")
+            raise RuntimeError("stopped halfway")
+        merge(spark, output, keys, upto)
+
+    return first_fails
+
+
+def test_a_single_file_rewritten_in_place_is_counted_anew(spark, small_dir, tmp_path):
+    from deliverylens import jobs
+
+    rows = read_table(spark, small_dir, "shop_orders").toPandas()
+    for part in (rows[: len(rows) // 2], rows):
+        part.to_parquet(tmp_path / "shop_orders.parquet")
+        got = jobs.streaming_daily_late_rate(spark, str(tmp_path)).agg(F.sum("delivered_orders")).first()[0]
+        delivered = part[(part["order_status"] == "delivered") & part["order_delivered_customer_date"].notna()]
+        assert got == delivered["order_id"].nunique()
