@@ -1,15 +1,18 @@
 """Checks of the raw tables before cleaning.
 
-Every rule yields the rows that break it, as (table_name, rule, row_json);
-the rows are written to a quarantine table partitioned by table and rule, and
-the report counts them per rule, zero included.  The raw tables are only
-read.  Repeated rows are found by grouping on all columns, so the extra
-copies of one row are emitted from its group count, never by pairing rows.
+Each table is read once.  Its equal rows are first counted, which shows the
+repeats and lets every other rule judge a row once, however often it occurs;
+keys are looked up in the tables they point to.  A row that breaks rules goes to
+a quarantine table, once for each rule with its number of copies, and the
+report sums them per rule, zero included.  The raw tables are only read.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.functions.columns import try_parse_timestamp
@@ -30,87 +33,83 @@ RULES = [
     ("geolocation", "repeated_row"),
 ]
 
-_TIMESTAMPS = {
-    "shop_orders": ORDER_TIMESTAMPS, "order_items": ITEM_TIMESTAMPS, "order_reviews": REVIEW_TIMESTAMPS,
-}
-
-
-def _tag(rows: DataFrame, table: str, rule: str) -> DataFrame:
-    return rows.select(
-        F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-        F.to_json(F.struct(*[F.col(c) for c in rows.columns])).alias("row_json"),
-    )
-
-
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """The copies of each distinct row beyond its first."""
-    cols = df.columns
-    groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
-    return groups.withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("_n").cast("int")))).select(*cols)
-
-
-def bad_timestamp_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+def _unparseable(cols: list[str]) -> Column:
     broken = F.lit(False)
     for c in cols:
         broken = broken | (F.col(c).isNotNull() & try_parse_timestamp(c).isNull())
-    return df.where(broken)
-
-
-def _missing(df: DataFrame, key: str, other: DataFrame, other_key: str) -> DataFrame:
-    """Rows whose non-null ``key`` has no match in ``other`` (null keys never match)."""
-    ref = other.select(F.col(other_key).alias("_ref")).where(F.col("_ref").isNotNull()).distinct()
-    return df.join(ref, df[key] == ref["_ref"], "left_anti")
+    return broken
+
+
+class Lookup(NamedTuple):
+    """A rule broken by rows whose ``key`` does not occur in ``other_key`` of the table ``other``."""
+
+    rule: str
+    key: str
+    other: str
+    other_key: str
+
+
+def judged_rows(df: DataFrame, table: str, rules: dict[str, Column], lookups: list[Lookup], tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, rule, row_json, copies) of the rows of ``df`` that break a rule."""
+    columns = df.columns
+    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
+    for i, look in enumerate(lookups):
+        known = tables[look.other].select(F.col(look.other_key).alias(f"_key{i}")).where(f"_key{i} is not null").distinct()
+        # Null keys match nothing.
+        rows = rows.join(known, F.col(look.key) == F.col(f"_key{i}"), "left")
+        rules = rules | {look.rule: F.col(f"_key{i}").isNull()}
+    copies = {rule: F.when(broken, F.col("_n")) for rule, broken in rules.items()}
+    copies["repeated_row"] = F.when(F.col("_n") > 1, F.col("_n") - 1)
+    broken = F.filter(F.array(*[F.struct(F.lit(r).alias("rule"), n.alias("copies")) for r, n in copies.items()]), lambda x: x["copies"].isNotNull())
+    return rows.withColumn("_broken", F.explode(broken)).select(
+        F.lit(table).alias("table_name"), "_broken.rule", F.to_json(F.struct(*columns)).alias("row_json"), "_broken.copies"
+    )
 
 
 def broken_rows(tables: dict[str, DataFrame]) -> DataFrame:
-    """All rule-breaking rows as (table_name, rule, row_json)."""
-    o, i, c = tables["shop_orders"], tables["order_items"], tables["shop_customers"]
-    s, p, r, g = tables["shop_sellers"], tables["shop_products"], tables["order_reviews"], tables["geolocation"]
-    zips = g.select("geolocation_zip_code_prefix")
-    purchase = try_parse_timestamp("order_purchase_timestamp")
-    approved = try_parse_timestamp("order_approved_at")
-    carrier = try_parse_timestamp("order_delivered_carrier_date")
-    delivered = try_parse_timestamp("order_delivered_customer_date")
-    parts = [
-        _tag(repeated_rows(o), "shop_orders", "repeated_row"),
-        _tag(bad_timestamp_rows(o, _TIMESTAMPS["shop_orders"]), "shop_orders", "bad_timestamp"),
-        _tag(_missing(o, "customer_id", c, "customer_id"), "shop_orders", "orphan"),
-        _tag(o.where(delivered < purchase), "shop_orders", "delivered_before_purchase"),
-        _tag(o.where(carrier < approved), "shop_orders", "handover_before_approval"),
-        _tag(o.where((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull()),
-             "shop_orders", "delivered_without_date"),
-        _tag(repeated_rows(i), "order_items", "repeated_row"),
-        _tag(bad_timestamp_rows(i, _TIMESTAMPS["order_items"]), "order_items", "bad_timestamp"),
-        _tag(_missing(i, "order_id", o, "order_id"), "order_items", "orphan"),
-        _tag(_missing(i, "seller_id", s, "seller_id"), "order_items", "missing_seller"),
-        _tag(_missing(i, "product_id", p, "product_id"), "order_items", "missing_product"),
-        _tag(repeated_rows(c), "shop_customers", "repeated_row"),
-        _tag(c.where(F.col("customer_state").isNull()), "shop_customers", "null_state"),
-        _tag(_missing(c, "customer_zip_code_prefix", zips, "geolocation_zip_code_prefix"),
-             "shop_customers", "no_coordinates"),
-        _tag(repeated_rows(s), "shop_sellers", "repeated_row"),
-        _tag(s.where(F.col("seller_state").isNull()), "shop_sellers", "null_state"),
-        _tag(_missing(s, "seller_zip_code_prefix", zips, "geolocation_zip_code_prefix"),
-             "shop_sellers", "no_coordinates"),
-        _tag(repeated_rows(p), "shop_products", "repeated_row"),
-        _tag(p.where(F.col("product_category_name").isNull()), "shop_products", "null_category"),
-        _tag(repeated_rows(r), "order_reviews", "repeated_row"),
-        _tag(bad_timestamp_rows(r, _TIMESTAMPS["order_reviews"]), "order_reviews", "bad_timestamp"),
-        _tag(_missing(r, "order_id", o, "order_id"), "order_reviews", "orphan"),
-        _tag(r.where(F.col("review_score").isNull() | ~F.col("review_score").between(1, 5)),
-             "order_reviews", "score_out_of_range"),
-        _tag(repeated_rows(g), "geolocation", "repeated_row"),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    """All rule-breaking rows as (table_name, rule, row_json, copies).
+
+    ``copies`` says how many equal rows break the rule; of a repeated row, all
+    beyond the first.
+    """
+    time = try_parse_timestamp
+    rules = {
+        "shop_orders": {
+            "bad_timestamp": _unparseable(ORDER_TIMESTAMPS),
+            "delivered_before_purchase": time("order_delivered_customer_date") < time("order_purchase_timestamp"),
+            "handover_before_approval": time("order_delivered_carrier_date") < time("order_approved_at"),
+            "delivered_without_date": (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNull(),
+        },
+        "order_items": {"bad_timestamp": _unparseable(ITEM_TIMESTAMPS)},
+        "shop_customers": {"null_state": F.col("customer_state").isNull()},
+        "shop_sellers": {"null_state": F.col("seller_state").isNull()},
+        "shop_products": {"null_category": F.col("product_category_name").isNull()},
+        "order_reviews": {
+            "bad_timestamp": _unparseable(REVIEW_TIMESTAMPS),
+            "score_out_of_range": F.col("review_score").isNull() | ~F.col("review_score").between(1, 5),
+        },
+        "geolocation": {},
+    }
+    zips = ("geolocation", "geolocation_zip_code_prefix")
+    lookups = {
+        "shop_orders": [Lookup("orphan", "customer_id", "shop_customers", "customer_id")],
+        "order_items": [
+            Lookup("orphan", "order_id", "shop_orders", "order_id"),
+            Lookup("missing_seller", "seller_id", "shop_sellers", "seller_id"),
+            Lookup("missing_product", "product_id", "shop_products", "product_id"),
+        ],
+        "shop_customers": [Lookup("no_coordinates", "customer_zip_code_prefix", *zips)],
+        "shop_sellers": [Lookup("no_coordinates", "seller_zip_code_prefix", *zips)],
+        "order_reviews": [Lookup("orphan", "order_id", "shop_orders", "order_id")],
+    }
+    parts = [judged_rows(tables[t], t, rules[t], lookups.get(t, []), tables) for t in rules]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def rule_report(spark: SparkSession, quarantine: DataFrame) -> DataFrame:
     """Broken-row counts per (table_name, rule), zero included."""
     rules = spark.createDataFrame(RULES, "table_name string, rule string")
-    counts = quarantine.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("broken_rows"))
+    counts = quarantine.groupBy("table_name", "rule").agg(F.sum("copies").alias("broken_rows"))
     return rules.join(counts, ["table_name", "rule"], "left").select(
         "table_name", "rule", F.coalesce(F.col("broken_rows"), F.lit(0)).cast("bigint").alias("broken_rows")
     )

@@ -26,7 +26,7 @@ LEAN_TABLES = [
 
 
 #: Raise this number when a change of the code changes what a layer holds.
-LAYER_FORMAT = 3
+LAYER_FORMAT = 4
 
 
 def raw_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:

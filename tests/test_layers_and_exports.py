@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from helpers import RAW_TABLES, duck
 from deliverylens import jobs
-from deliverylens.operators import approx, cleaning
+from deliverylens.operators import approx, cleaning, quality
 from deliverylens.plans import facts, incremental, layers
 from deliverylens.plans.sql_text import over_fact
 from deliverylens.plans.store import LayerStore
@@ -107,12 +107,28 @@ def test_quarantine_holds_the_counted_rows(spark, odd_dir):
     store = LayerStore(spark)
     version = layers.raw_version(spark, odd_dir, layers.ALL_TABLES)
     quarantine = spark.read.parquet(store.completed("quarantine", version).path)
-    counted = {(r["table_name"], r["rule"]): r["count"]
-               for r in quarantine.groupBy("table_name", "rule").count().collect()}
+    counted = {(r["table_name"], r["rule"]): r["copies"]
+               for r in quarantine.groupBy("table_name", "rule").agg(F.sum("copies").alias("copies")).collect()}
     assert {k: v for k, v in report.items() if v} == counted
     assert report[("shop_orders", "repeated_row")] > 0
 
 
+def test_each_raw_table_is_judged_in_one_pass(spark, small_dir):
+    tables = {t: read_table(spark, small_dir, t) for t in RAW_TABLES}
+    plan = quality.broken_rows(tables)._jdf.queryExecution().optimizedPlan().toString()
+    # Seven tables, and one pruned read for each of the seven key lookups.
+    assert plan.count("Relation [") == 7 + 7
+
+
+def test_a_row_repeated_very_often_is_one_row_of_the_quarantine(spark, small_dir):
+    tables = {t: read_table(spark, small_dir, t) for t in RAW_TABLES}
+    seller = tables["shop_sellers"].limit(1).withColumn("seller_state", F.lit(None).cast("string"))
+    tables["shop_sellers"] = seller.crossJoin(spark.range(100_000)).drop("id")
+    broken = quality.broken_rows(tables).where("table_name = 'shop_sellers'").collect()
+    assert {(r.rule, r.copies) for r in broken} >= {("repeated_row", 99_999), ("null_state", 100_000)}
+    assert len(broken) <= 3
+
+
 def split(tables, cutoff="2018-03-01 00:00:00"):
     """Stored state before ``cutoff`` and the arrivals after it."""
     orders, items, reviews = tables["shop_orders"], tables["order_items"], tables["order_reviews"]
