@@ -30,8 +30,9 @@ LENGTH_STEP = 1.25
 def digest(data: bytes) -> bytes:
     """Length code, then a two-bit quartile code for each bucket."""
     counts = np.zeros(BUCKETS, np.int64)
-    for i in range(0, max(0, len(data) - 2), PIECE):
-        b = np.frombuffer(data[i:i + PIECE + 2], np.uint8).astype(np.uint32)
+    padded = data.ljust(3, b"\0") if data else data  # one or two bytes make a triplet too
+    for i in range(0, max(0, len(padded) - 2), PIECE):
+        b = np.frombuffer(padded[i:i + PIECE + 2], np.uint8).astype(np.uint32)
         mixed = (b[:-2] | b[1:-1] << 8 | b[2:] << 16) * np.uint32(0x9E3779B1)
         counts += np.bincount(mixed >> np.uint32(32 - BUCKETS.bit_length() + 1), minlength=BUCKETS)
     edges = np.sort(counts)[[BUCKETS // 4, BUCKETS // 2, 3 * BUCKETS // 4]]
@@ -41,12 +42,19 @@ def digest(data: bytes) -> bytes:
     return bytes([length]) + packed.astype(np.uint8).tobytes()
 
 
+#: Difference of two buckets by their quartiles; opposite ones weigh double.
+_STEPS = np.array([[0, 1, 2, 6], [1, 0, 1, 2], [2, 1, 0, 1], [6, 2, 1, 0]])
+
+
 def likeness(a: bytes, b: bytes) -> float:
-    """1 for equal digests, down to 0; the difference score is capped at that of unrelated texts."""
-    u, v = (np.frombuffer(z, np.uint8, offset=1)[:, None] >> np.array([0, 2, 4, 6], np.uint8) & 3 for z in (a, b))
-    steps = np.abs(u.astype(np.int16) - v)
-    # Opposite quartiles weigh double; independent digests differ by about 1.375 a bucket.
-    score = (steps + 3 * (steps == 3)).sum() / (1.625 * len(u) * 4) + abs(a[0] - b[0]) / 64
+    """1 for equal digests, down to 0; the difference score is capped at that of unrelated texts.
+
+    Unrelated texts differ as much as two digests whose buckets are shuffled.
+    Short texts leave most buckets empty, so what they share there says nothing.
+    """
+    u, v = ((np.frombuffer(z, np.uint8, offset=1)[:, None] >> np.array([0, 2, 4, 6], np.uint8) & 3).ravel() for z in (a, b))
+    unrelated = np.bincount(u, minlength=4) @ _STEPS @ np.bincount(v, minlength=4) / len(u)
+    score = _STEPS[u, v].sum() / max(unrelated, 1) + abs(a[0] - b[0]) / 64
     return max(0.0, 1.0 - float(score))
 
 

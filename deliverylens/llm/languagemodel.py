@@ -113,9 +113,18 @@ def count_words(texts: DataFrame) -> DataFrame:
 def learn_vocabulary(counts: DataFrame, sizes: Sizes = Sizes()) -> Vocabulary:
     """The fixed-size part of ``counts`` (word, n) that every task needs."""
     is_end = F.col("word") == F.lit(END)
-    common = [(END, 0), *map(tuple, counts.where(~is_end).orderBy(F.desc("n"), "word").limit(sizes.common - 1).collect())]
+    # The commonest words are those above a level of counts.  Levels are few, so no
+    # task and not the driver has to sort more words than fit the table.
+    level = F.floor(F.log2("n") * 64)
+    room, lowest = sizes.common - 1, float("inf")
+    for r in sorted(counts.where(~is_end).groupBy(level.alias("level")).count().collect(), reverse=True):
+        room -= r["count"]
+        if room < 0:
+            break
+        lowest = r["level"]
+    top = [] if lowest == float("inf") else counts.where(~is_end & (level >= lowest)).collect()
     ends = counts.where(is_end).first()
-    common[0] = (END, ends["n"] if ends else 0)
+    common = [(END, ends["n"] if ends else 0), *sorted(map(tuple, top), key=lambda x: (-x[1], x[0]))]
     words = [bytes(w) for w, _ in common]
     number = np.array([n for _, n in common], np.float64)
     tokens, distinct = np.zeros((2, sizes.shared))

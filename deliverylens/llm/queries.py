@@ -17,6 +17,8 @@ from deliverylens.llm.common import new_folder, read_table
 #: Score from which a document counts as toxic.
 TOXIC_SCORE = 0.3
 SHARDS = 16
+#: Sources take these weights and schedules in turn: the first fades out, the second is even, the third grows.
+MIX = {"weights": (3, 1, 2), "slopes": (-0.5, 0.0, 0.5), "budget": 1.5, "most": 2.0}
 WORD_TOKENIZER = "word_bpe_49k.json"
 
 
@@ -26,8 +28,11 @@ def _tokenizer(name: str = WORD_TOKENIZER) -> str:
 
 
 def held_out() -> Column:
-    """A quarter of the documents, by a checksum of their id, never teaches the lexicon."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """A quarter of the documents, by a checksum of their id, never teaches the lexicon.
+
+    Documents without an id have no label and count as held out.
+    """
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(True))
 
 
 def toxicity_lexicon(spark: SparkSession, data_dir: str) -> toxicity.Lexicon:
@@ -72,18 +77,17 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of every document training takes when sources are mixed 3 : 1 : 2."""
-    mixed = mixing.mix(read_table(spark, data_dir, "documents"), weights=(3, 1, 2), budget=1.5, most=2.0)
+    """How many words of every document training takes when sources are mixed 3 : 1 : 2, and when it takes them."""
+    mixed = mixing.mix(read_table(spark, data_dir, "documents"), **MIX)
     return mixed.select(
-        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken")
+        "doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.size") * F.col("mix.copies")).alias("taken"), "mix.positions"
     )
 
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document, and its shard if one more were added."""
-    placed = sharding.assign_shards(
-        read_table(spark, data_dir, "documents"), sharding.even_tree(SHARDS), sharding.even_tree(SHARDS + 1)
-    )
+    tree = sharding.even_tree(SHARDS)
+    placed = sharding.assign_shards(read_table(spark, data_dir, "documents"), tree, sharding.with_new_shard(tree))
     return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 

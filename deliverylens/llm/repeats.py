@@ -32,8 +32,9 @@ U = np.uint64
 GRAM = 32
 #: Positions parsed at once; arrays of this size stay in the processor's cache.
 PIECE = 1 << 17
-#: Distinct phrases of one trigger whose suffixes are sorted within a task.
-PHRASES_AT_ONCE = 4096
+#: Bytes of one trigger's distinct phrases whose suffixes are sorted within a task.
+#: Of larger triggers the windows are dealt out one by one, with the same result.
+TRIGGER_AT_ONCE = 1 << 21
 #: Bytes of phrases, whole triggers each, that are sorted together.
 SORTED_AT_ONCE = 1 << 16
 BASE = 0x9E3779B97F4A7C15
@@ -129,9 +130,9 @@ def _cut_phrases(length: int):
             for k, t, phrases in zip(key, text, asked):
                 data, rows = t.as_py(), phrases.as_py()
                 yield pa.RecordBatch.from_arrays([
-                    pa.array([k.as_py()] * len(rows), pa.int64()), *[pa.array([r[f] for r in rows], pa.int64()) for f in ("start", "trigger", "copies", "number")],
+                    pa.array([k.as_py()] * len(rows), pa.int64()), *[pa.array([r[f] for r in rows], pa.int64()) for f in ("start", "trigger", "copies", "size")],
                     pa.array([data[r["start"]:r["start"] + r["n"] + length - 1] for r in rows], pa.binary()),
-                ], ["row_key", "start", "trigger", "copies", "number", "phrase"])
+                ], ["row_key", "start", "trigger", "copies", "size", "phrase"])
 
     return run
 
@@ -198,14 +199,19 @@ def _sort_suffixes(length: int):
 
 
 def _list_windows(length: int):
-    """Every window of each phrase by its rolling hash."""
+    """Every window of each phrase, named by two independent 64-bit hashes."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, start, trigger, copies, phrase in zip(*(c.to_pylist() for c in batch.columns)):
-                h = rolling_hashes(np.frombuffer(phrase, np.uint8), length)[0]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(len(h), key)), pa.array(start + np.arange(len(h))), pa.array(np.full(len(h), copies)), pa.array(h.view(np.int64)),
-                ], ["row_key", "at", "copies", "window"])
+                data = np.frombuffer(phrase, np.uint8)
+                names = [rolling_hashes(letters, length)[0].view(np.int64) for letters in (data, 255 - data)]
+                n = len(names[0])
+                for i in range(0, n, PIECE):
+                    m = min(PIECE, n - i)
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(m, key)), pa.array(start + i + np.arange(m)), pa.array(np.full(m, copies)), *[pa.array(h[i:i + m]) for h in names],
+                    ], ["row_key", "at", "copies", "window", "other"])
 
     return run
 
@@ -237,7 +243,7 @@ def _remove(length: int):
     return run
 
 
-def repeated_windows(texts: DataFrame, length: int, at_once: int = PHRASES_AT_ONCE) -> DataFrame:
+def repeated_windows(texts: DataFrame, length: int, at_once: int = TRIGGER_AT_ONCE) -> DataFrame:
     """(row_key, start, n): runs of start positions whose window occurs elsewhere too.
 
     ``texts`` holds row_key (long) and data (binary).
@@ -252,23 +258,23 @@ def repeated_windows(texts: DataFrame, length: int, at_once: int = PHRASES_AT_ON
         F.count("*").alias("copies"), F.min(F.struct("row_key", "start", "n")).alias("first")
     )
     entries = staged(entries, "dictionary")
-    sizes = entries.groupBy("trigger").agg(F.count("*").alias("number"))
+    sizes = entries.groupBy("trigger").agg(F.sum(F.col("first.n") + (length - 1)).alias("size"))
     asked = entries.join(sizes, "trigger").groupBy(F.col("first.row_key").alias("row_key")).agg(
-        F.collect_list(F.struct("first.start", "first.n", "trigger", "copies", "number")).alias("asked")
+        F.collect_list(F.struct("first.start", "first.n", "trigger", "copies", "size")).alias("asked")
     )
     cut = staged(
         texts.join(asked, "row_key").select("row_key", "data", "asked").dropDuplicates(["row_key"])
-        .mapInArrow(_cut_phrases(length), "row_key long, start long, trigger long, copies long, number long, phrase binary"), "phrase-bytes",
+        .mapInArrow(_cut_phrases(length), "row_key long, start long, trigger long, copies long, size long, phrase binary"), "phrase-bytes",
     )
     columns = ["row_key", "start", "trigger", "copies", "phrase"]
     neighbours = (
-        cut.where(F.col("number") <= at_once).select(*columns).repartition("trigger").sortWithinPartitions("trigger")
+        cut.where(F.col("size") <= at_once).select(*columns).repartition("trigger").sortWithinPartitions("trigger")
         .mapInArrow(_sort_suffixes(length), "row_key long, start long, n long")
     )
-    # Triggers with very many different phrases: the windows themselves are dealt out.
-    listed = cut.where(F.col("number") > at_once).select(*columns).mapInArrow(_list_windows(length), "row_key long, at long, copies long, window long")
-    often = listed.groupBy("window").agg(F.sum("copies").alias("total")).where("total > 1")
-    dealt = listed.where("copies = 1").join(often, "window").select("row_key", F.col("at").alias("start"), F.lit(1).cast("long").alias("n"))
+    # Triggers with very long or very many different phrases: the windows themselves are dealt out.
+    listed = cut.where(F.col("size") > at_once).select(*columns).mapInArrow(_list_windows(length), "row_key long, at long, copies long, window long, other long")
+    often = listed.groupBy("window", "other").agg(F.sum("copies").alias("total")).where("total > 1")
+    dealt = listed.where("copies = 1").join(often, ["window", "other"]).select("row_key", F.col("at").alias("start"), F.lit(1).cast("long").alias("n"))
     copied = entries.where("copies > 1").select("trigger", "content")
     whole = shared.where("not differ").select("row_key", "start", F.col("n").cast("long")).union(
         shared.where("differ").join(copied, ["trigger", "content"]).select("row_key", "start", F.col("n").cast("long"))
@@ -276,7 +282,7 @@ def repeated_windows(texts: DataFrame, length: int, at_once: int = PHRASES_AT_ON
     return whole.union(neighbours).union(dealt)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, at_once: int = PHRASES_AT_ONCE) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, at_once: int = TRIGGER_AT_ONCE) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept_sha256) for each row of ``docs`` (doc_id, text).
 
     Every byte covered by a string of ``length`` bytes that also starts anywhere
@@ -288,7 +294,8 @@ def remove_repeats(docs: DataFrame, length: int = 200, at_once: int = PHRASES_AT
     data = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
     rows = docs.select(F.col("doc_id").cast("long"), data.alias("data"), F.xxhash64("doc_id", "text").alias("row_key"))
     runs = repeated_windows(rows.where(F.octet_length("data") >= length).select("row_key", "data"), length, at_once)
-    lists = runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    # Repeated rows share a key and name the same runs, each of which is kept once.
+    lists = runs.groupBy("row_key").agg(F.collect_set(F.struct("start", "n")).alias("runs"))
     return rows.join(lists, "row_key", "left").select("doc_id", "data", "runs").mapInArrow(
         _remove(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     )

@@ -21,8 +21,9 @@ PARTS = 1024
 def even_tree(shards: int, racks: int = 4, per_rack: int = 4) -> Tree:
     """Regions of ``racks`` racks with ``per_rack`` shards of equal weight.
 
-    Shards beyond the last whole region open regions of their own, so that one
-    more shard takes documents only into itself.
+    Shards beyond the last whole region have regions of their own.  A tree in
+    use grows by ``with_new_shard``, not by a larger even tree, which would group
+    its shards anew.
     """
     tree: Tree = {}
     whole = shards // (racks * per_rack)
@@ -37,6 +38,20 @@ def even_tree(shards: int, racks: int = 4, per_rack: int = 4) -> Tree:
     return tree
 
 
+def _shards(tree: Tree) -> int:
+    return sum(1 if isinstance(child, int) else _shards(child[1]) for child in tree.values())
+
+
+def with_new_shard(tree: Tree) -> Tree:
+    """The tree with one more shard, in a region of its own.
+
+    No other subtree changes its weight, so the new shard takes documents only
+    into itself, whatever the tree was.
+    """
+    new = _shards(tree)
+    return tree | {f"single{new}": (1.0, {"rack0": (1.0, {f"shard{new}": new})})}
+
+
 def _draw(key: Column, path: str, weight: float) -> Column:
     """Exponential draw with rate ``weight``: the smallest of several wins by weight."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(path), key), 11) + F.lit(0.5)) / F.lit(float(1 << 53))

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Ends a word within the automaton; no byte of a word is written like this.
+WORD_END = "\U0010FFFF"
 #: Word counts that a task remembers before it starts afresh.
 CACHED_WORDS = 500_000
 
@@ -32,8 +34,7 @@ class LongestMatch:
         self.children: list[dict[str, int]] = [{}]
         final: list[int] = [0]  # 1 where the node's string is an entry
         order: list[tuple[int, int, str]] = []  # node, parent, character; parents first
-        mark = "\0"
-        for entry in sorted({v[: -len(end)] + mark if v.endswith(end) else v for v in vocabulary if v and v != end}):
+        for entry in sorted({v[: -len(end)] + WORD_END if v.endswith(end) else v for v in vocabulary if v and v != end}):
             node = 0
             for char in entry:
                 below = self.children[node].get(char)
@@ -64,7 +65,7 @@ class LongestMatch:
     def count(self, word: str) -> int | None:
         """Number of pieces of a word, or None if greedy matching gets stuck."""
         node, pieces = 0, 0
-        for char in (*word, "\0"):
+        for char in (*word, WORD_END):
             while char not in self.children[node]:
                 pieces += self.popped[node]
                 node = self.fail[node]

@@ -124,25 +124,25 @@ def _phrases(lexicon: dict[str, float]):
             a = text.rfind(" ", 0, end - 1) if text[end] == " " else text.rfind(" ", 0, end)
             b = text.find(" ", a + 1)
             word = text[a + 1:b]
-            before, after = text[max(0, a - 40):a].split(), text[b:b + 40].split()
-            if before:
-                phrases.add(f" {before[-1]} {word} ")
-            if after and text[b + 1:b + 2] != " ":
-                phrases.add(f" {word} {after[0]} ")
+            # Neighbours of any length, but only those that one space parts from the word.
+            if a > 0 and text[a - 1] != " ":
+                phrases.add(f"{text[text.rfind(' ', 0, a):a]} {word} ")
+            if text[b + 1:b + 2] not in ("", " "):
+                phrases.add(f" {word} {text[b + 1:text.find(' ', b + 1)]} ")
         return phrases
 
     return found
 
 
 def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 8000,
-                  min_evidence: float = 32.0, max_patterns: int = 5000) -> Lexicon:
+                  min_evidence: float = 24.0) -> Lexicon:
     """Learn the lexicon from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic).
 
     At most ``max_rows`` labelled documents are used, half of them toxic where
     there are as many, chosen by a hash of their id; that bounds the lexicon and
     the work whatever the size of the tables.  Null labels and null texts teach
     nothing.  ``min_evidence`` is the log-likelihood ratio an entry must reach;
-    32 keeps chance finds out among a million patterns.  Without examples of
+    chance alone lets about one in a million patterns reach 24.  Without examples of
     both kinds the lexicon is empty.
     """
     known = labels.where("toxic is not null and doc_id is not null").select("doc_id", (F.col("toxic") > 0).cast("int").alias("toxic"))
@@ -153,8 +153,10 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 8000,
     rows = docs.where("text is not null").select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     # Copies of one toxic document would make each of its words look telling.
     rows = rows.withColumns({f"copy{i}": _smallest_shingle(i)("text") for i in range(3)})
-    for i in range(3):
-        rows = rows.dropDuplicates(["toxic", f"copy{i}"])
+    for i in range(3):  # of each group the smallest id teaches, so the lexicon does not depend on the order of rows
+        rows = rows.groupBy("toxic", f"copy{i}").agg(F.min(F.struct("doc_id", "text", *[f"copy{k}" for k in range(3) if k != i])).alias("one")).select(
+            "toxic", f"copy{i}", "one.*"
+        )
     rows = rows.select("text", "toxic").persist()
     totals = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
@@ -168,7 +170,6 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 8000,
         .select("pattern", weight.alias("weight"), evidence.alias("evidence"))
         .where((F.col("weight") > 0) & (F.col("evidence") >= min_evidence))
         .orderBy(F.desc("evidence"), F.desc(F.length("pattern")), "pattern")
-        .limit(max_patterns)
         .collect()
     )
     # Of a word beginning and its continuations, the one that tells most is kept.
@@ -183,7 +184,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 8000,
     if kept:
         shared = (
             _by_label(rows, _phrases(kept)).where(f"t = 0 and c >= {EXCEPTION_DOCS}")
-            .orderBy(F.desc("c"), "pattern").limit(max_patterns).collect()
+            .orderBy("pattern").collect()
         )
         automaton = Lexicon(kept).automaton()
         kept |= {r["pattern"]: -sum(w for _, w in automaton.iter(r["pattern"])) for r in shared}

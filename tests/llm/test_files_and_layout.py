@@ -7,6 +7,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from deliverylens.llm import mixing, sharding, tokenids, warc
 
@@ -108,3 +109,29 @@ def test_a_new_shard_takes_rows_only_into_itself(spark):
     assert set(slots) == set(range(16))
     assert all(sorted(s) == list(range(len(s))) and 180 < len(s) < 330 for s in slots.values())
     assert sum(r.grown_shard == 16 for r in rows) > 100
+
+
+@pytest.mark.parametrize("shards", [1, 15, 16, 31])
+def test_any_tree_grows_without_moving_rows_between_old_shards(spark, shards):
+    tree = sharding.even_tree(shards)
+    key = F.col("id")
+    for new in (shards, shards + 1):
+        grown = sharding.with_new_shard(tree)
+        placed = spark.range(6000).select(sharding.shard_of(key, tree).alias("old"), sharding.shard_of(key, grown).alias("new"))
+        assert placed.where(f"new <> old and new <> {new}").count() == 0
+        assert placed.where(f"new = {new}").count() == pytest.approx(6000 / (new + 1), rel=0.3)
+        tree = grown
+
+
+def test_documents_are_due_when_their_schedule_has_asked_for_the_words_before_them(spark):
+    rows = [(i, "w " * (1 + i % 13), "abc"[i % 3], 1) for i in range(900)] + [(5, "w " * 6, "c", 1)]
+    copies = {}
+    for r in mixed(spark, rows).collect():
+        copies.setdefault((r.source, r.mix.target), []).extend((p, r.mix.size) for p in r.mix.positions)
+    for (source, target), due in copies.items():
+        slope, before = {"a": 0.5, "b": -1, "c": 0}[source], 0
+        for position, size in sorted(due):
+            # The weight at time t is 1 + slope * (2t - 1); demand is its sum up to the position.
+            t = (np.arange(2000) + 0.5) / 2000 * position
+            assert (1 + slope * (2 * t - 1)).mean() * position == pytest.approx(min(1, before / target), abs=1e-6)
+            before += size

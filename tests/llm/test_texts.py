@@ -3,12 +3,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import random
 import re
 from collections import Counter
 
 import numpy as np
 
+import pytest
+
 from deliverylens.llm import decontamination, digest, repeats, tokenlength
 
 
@@ -41,11 +44,23 @@ def test_repeats_match_brute_force(spark):
     rows += rows[-2:]
     docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id long, text string, start int")
     want = removed_by_brute_force(rows, 200)
-    for at_once in (4096, 3):  # windows ordered within tasks, and dealt out
+    for at_once in (repeats.TRIGGER_AT_ONCE, 4096, 3):  # windows sorted within tasks, in part, and dealt out
         assert sorted(map(tuple, repeats.remove_repeats(docs, at_once=at_once).collect())) == want
     assert repeats.remove_repeats(docs.limit(0)).collect() == []
 
 
+def test_ruled_lines_and_rows_repeated_very_often(spark):
+    ruled = [(i, f"{i} " + "=" * (3000 + i % 7) + f" {i}") for i in range(30)]
+    lone = (90, "".join(random.Random(1).choice("abcdefgh") for _ in range(900)))
+    copied = (91, "".join(random.Random(2).choice("abcdefgh") for _ in range(1500)))
+    docs = spark.createDataFrame([*ruled, lone, *[copied] * 2000], "doc_id long, text string")
+    want = removed_by_brute_force([*ruled, lone, copied, copied], 200)
+    for at_once in (repeats.TRIGGER_AT_ONCE, 5000):
+        got = list(map(tuple, repeats.remove_repeats(docs, at_once=at_once).collect()))
+        assert sum(r[0] == 91 for r in got) == 2000
+        assert sorted(set(got)) == sorted(set(want))
+
+
 def test_suffixes_sort_by_their_first_bytes():
     rng = random.Random(8)
     for length in (8, 50, 200):
@@ -146,3 +161,29 @@ def test_token_lengths_of_odd_texts(spark, tmp_path):
     docs = spark.createDataFrame([(1, "AB aab"), (2, None), (3, " "), (4, "É zz")], "doc_id long, text string")
     got = sorted(map(tuple, tokenlength.token_lengths(docs, str(path)).collect()))
     assert got == [(1, 2, 3), (2, 0, 0), (3, 0, 0), (4, 2, 3)]
+
+
+def test_real_vocabulary_counts_greedy_pieces(spark, small_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    entries = set(tokenlength.load_vocabulary(path))
+    counts = tokenlength.LongestMatch(list(entries))
+    texts = [r.text or "" for r in spark.read.parquet(f"{small_dir}/documents.parquet").select("text").collect()]
+    words = {w.encode().decode("latin-1") for t in texts for w in t.lower().split()}
+    assert len(words) > 5000
+    for word in words:
+        if len(word) < 200:
+            assert counts.count(word) == greedy_pieces(word, entries), word
+
+
+@pytest.mark.parametrize("size", [5, 10, 20, 50, 100, 2000])
+def test_likeness_tells_texts_of_any_length_apart(size):
+    rng = random.Random(size)
+    text = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n))
+    unrelated, near = [], []
+    for _ in range(40):
+        one, other = text(size), text(size)
+        unrelated.append(digest.likeness(digest.digest(one.encode()), digest.digest(other.encode())))
+        near.append(digest.likeness(digest.digest(one.encode()), digest.digest(digest.edited(one, other).encode())))
+        assert digest.likeness(digest.digest(one.encode()), digest.digest(one.encode())) == 1
+    assert sum(unrelated) / 40 < 0.15
+    assert sum(near) / 40 > sum(unrelated) / 40 + 0.3

@@ -45,3 +45,26 @@ def test_no_examples_give_an_empty_lexicon(spark):
     lexicon = toxicity.learn_lexicon(docs, labels)
     assert lexicon.weights == {}
     assert docs.select(toxicity.toxicity_column(F.col("text"), lexicon)).first()[0] == 0
+
+
+def test_the_lexicon_does_not_depend_on_the_order_of_rows(spark):
+    rng = random.Random(9)
+    plain = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(60)]
+    long_name = "b" * 70  # longer than any window around a word would be
+    rows = []
+    for i in range(600):
+        words = rng.choices(plain, k=12)
+        if i % 3 == 0:
+            words[5] = "snarkle"
+        elif i % 3 == 1 and i % 2:
+            words[5:7] = ["snarkle", long_name]
+        rows.append((i, " ".join(words), int(i % 3 == 0)))
+        if i % 4 == 0:  # near copies, of which one teaches
+            rows.append((1000 + i, " ".join([*words[:-1], "other"]), int(i % 3 == 0)))
+    found = []
+    for parts in (1, 3, 7):
+        table = spark.createDataFrame(rng.sample(rows, len(rows)), "doc_id long, text string, toxic int").repartition(parts)
+        found.append(toxicity.learn_lexicon(table, table.select("doc_id", "toxic"), min_evidence=10).weights)
+    assert found[0] == found[1] == found[2]
+    exceptions = [p for p, weight in found[0].items() if weight < 0]
+    assert f" snarkle {long_name} " in exceptions
