@@ -23,12 +23,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Of repeated rows one stays; documents without an id cannot stand for a group
-    and are left out.
+    Of repeated rows one stays.  Different texts under one id are different
+    documents; a document without an id stands for its group if no other has one.
     """
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    # An id with its text's checksum names a document even where ids repeat or lack.
+    name = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("text"))
+    groups = simhash.near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_name")).distinct()
+    return docs.withColumn("_name", name).join(kept, "_name", "left_semi").dropDuplicates(["_name"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often as their source's target asks, in training order."""
-    return mixing.training_order(mixing.mix(docs, weights=(3, 1, 2), budget=1.5, most=2.0))
+    return mixing.training_order(mixing.mix(docs, **queries.MIX))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
