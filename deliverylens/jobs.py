@@ -597,7 +597,9 @@ def tukey_state_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def findings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole analysis from fact to findings, as rows of (section, finding, key, value, note)."""
-    return report.findings_report(_fact(spark, data_dir))
+    store = LayerStore(spark)
+    fact, version = layers.fact_version(spark, data_dir, store)
+    return report.findings_report(store.read(fact), lambda df, name: store.stage(df, name, version))
 
 
 CSV_ROUND_TRIP_SQL = """

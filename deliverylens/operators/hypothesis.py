@@ -40,7 +40,11 @@ def _reject(p: Column, alpha: float) -> Column:
 
 def student_t_test(fact: DataFrame, alpha: float = 0.001) -> DataFrame:
     """Pooled-variance two-sample t-test of review scores, on time versus late."""
-    s = _score_samples(fact)
+    return student_t_of(_score_samples(fact), alpha)
+
+
+def student_t_of(s: DataFrame, alpha: float = 0.001) -> DataFrame:
+    """The test from one row with n, mean and variance of both samples."""
     n1, n2 = F.col("n_on_time"), F.col("n_late")
     df = (n1 + n2 - 2).cast("double")
     sp2 = ((n1 - 1) * F.col("_v1") + (n2 - 1) * F.col("_v2")) / df
@@ -57,7 +61,11 @@ def student_t_test(fact: DataFrame, alpha: float = 0.001) -> DataFrame:
 
 def welch_t_test(fact: DataFrame, alpha: float = 0.05) -> DataFrame:
     """Welch's unequal-variance t-test of review scores, on time versus late."""
-    s = _score_samples(fact)
+    return welch_t_of(_score_samples(fact), alpha)
+
+
+def welch_t_of(s: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The test from one row with n, mean and variance of both samples."""
     n1, n2 = F.col("n_on_time"), F.col("n_late")
     u1, u2 = F.col("_v1") / n1, F.col("_v2") / n2
     valid = (n1 >= 2) & (n2 >= 2) & ((u1 + u2) > 0)
@@ -141,7 +149,11 @@ def one_way_anova(fact: DataFrame, group: str = "seller_state", value: str = "de
                   top: int = 5, alpha: float = 0.05) -> DataFrame:
     """One-way ANOVA of ``value`` across the ``top`` most frequent groups."""
     sample = keep_top_groups(fact, group, top)
-    g = group_summaries(sample, group, value)
+    return anova_of_groups(group_summaries(sample, group, value), alpha)
+
+
+def anova_of_groups(g: DataFrame, alpha: float = 0.05) -> DataFrame:
+    """The ANOVA from n, mean and sum of squares (ss) of each group."""
     w = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     g = g.withColumn("_grand", F.sum(F.col("n") * F.col("mean")).over(w) / F.sum("n").over(w))
     s = g.agg(

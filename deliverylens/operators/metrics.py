@@ -35,7 +35,10 @@ def _late():
 
 def overall_late_rate(fact: DataFrame) -> DataFrame:
     """Share of item rows that arrived late, with a severity band."""
-    rate = fact.agg(pct(_late(), F.count(F.lit(1))).alias("late_rate_pct"))
+    return with_severity(fact.agg(pct(_late(), F.count(F.lit(1))).alias("late_rate_pct")))
+
+
+def with_severity(rate: DataFrame) -> DataFrame:
     return rate.withColumn(
         "severity",
         F.when(F.col("late_rate_pct") < 5, "minor")
@@ -594,7 +597,12 @@ def satisfaction_gap(fact: DataFrame) -> DataFrame:
         F.avg(F.when(~late, s)).alias("on_time_avg"),
         F.avg(F.when(late, s)).alias("late_avg"),
     )
-    out = out.withColumn("gap", F.col("on_time_avg") - F.col("late_avg"))
+    return with_gap(out)
+
+
+def with_gap(averages: DataFrame) -> DataFrame:
+    """Add the difference of ``on_time_avg`` and ``late_avg``, in points and as a share of the former."""
+    out = averages.withColumn("gap", F.col("on_time_avg") - F.col("late_avg"))
     return out.withColumn("gap_pct", F.try_divide(F.col("gap"), F.col("on_time_avg")) * 100)
 
 
@@ -617,6 +625,11 @@ def bad_review_impact(fact: DataFrame, max_score: int = 2) -> DataFrame:
         F.count(F.lit(1)).alias("orders"),
         count_if(F.col("review_score") <= max_score).alias("bad_reviews"),
     )
+    return impact_of_cohorts(per)
+
+
+def impact_of_cohorts(per: DataFrame) -> DataFrame:
+    """Shares and rates of the cohorts 'Late' and 'On Time' from their orders and bad_reviews."""
     totals = per.agg(
         F.sum("orders").alias("_all_orders"),
         F.sum("bad_reviews").alias("_all_bad"),

@@ -61,7 +61,7 @@ def delay_alerts(merged: DataFrame, as_of: dt.datetime | None = None) -> DataFra
     open_days = _days("purchased", F.least("delivered", "promised"))
     past = orders.where((F.col("status") == "delivered") & (F.col("delivered") <= now)).withColumns(
         {"label": late.cast("double"), "weight": open_days}
-    ).where("weight > 0").withColumn(
+    ).where("weight > 0 and label is not null").withColumn(
         "seen", F.timestamp_add("SECOND", (moment * F.col("weight") * 86400).cast("int"), F.col("purchased"))
     )
     vectors = VectorAssembler(inputCols=SIGNS, outputCol="signs")

@@ -139,7 +139,12 @@ def pareto_curve(per_key: DataFrame, key: str, value: str = "late_orders") -> Da
 
 
 def seller_pareto_curve(fact: DataFrame, min_rows: int = 10) -> DataFrame:
-    per = seller_late_counts(fact, min_rows).withColumn(
+    return pareto_of_sellers(seller_late_counts(fact, min_rows))
+
+
+def pareto_of_sellers(counts: DataFrame) -> DataFrame:
+    """The curve from each seller's total_orders and late_orders."""
+    per = counts.withColumn(
         "delay_rate", F.col("late_orders") / F.col("total_orders")
     )
     curve = pareto_curve(per, "seller_id")
@@ -191,6 +196,11 @@ def state_pareto(fact: DataFrame, share: float = 80.0) -> DataFrame:
     per = fact.where(F.col("seller_state").isNotNull()).groupBy("seller_state").agg(
         count_if(F.col("is_late")).alias("late_orders")
     )
+    return pareto_of_states(per, share)
+
+
+def pareto_of_states(per: DataFrame, share: float = 80.0) -> DataFrame:
+    """The same from each state's late_orders."""
     w = Window.orderBy(F.desc("late_orders"), F.asc("seller_state"))
     ranked = per.select(
         "seller_state", "late_orders",

@@ -32,7 +32,14 @@ def regional_risk_index(fact: DataFrame, region: str = "customer_state") -> Data
             F.avg(F.when(F.col("is_late"), F.col("delivery_delay"))).alias("avg_days_late"),
             count_if(F.col("review_score") <= 2).alias("_bad"),
         )
-        .withColumns(
+    )
+    return risk_index_of(per, region)
+
+
+def risk_index_of(sums: DataFrame, region: str) -> DataFrame:
+    """The index from each region's total_orders, late_orders, avg_days_late and _bad (bad reviews)."""
+    per = (
+        sums.withColumns(
             {
                 "late_rate_pct": pct("late_orders", "total_orders"),
                 "bad_review_rate_pct": pct("_bad", "total_orders"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from helpers import RAW_TABLES, duck
 from deliverylens import jobs
 from deliverylens.operators import approx, cleaning, quality
-from deliverylens.plans import facts, incremental, layers
+from deliverylens.plans import facts, incremental, layers, report
 from deliverylens.plans.sql_text import over_fact
 from deliverylens.plans.store import LayerStore
 from deliverylens.sources import csv_files
@@ -210,15 +210,39 @@ def test_refresh_resumes_and_counts(spark, small_dir):
 
 
 def test_findings_report_agrees_with_the_single_findings(spark, small_dir):
-    report = {(r["section"], r["finding"], r["key"]): r["value"] for r in jobs.findings_report(spark, small_dir).collect()}
+    found = {(r["section"], r["finding"], r["key"]): r["value"] for r in jobs.findings_report(spark, small_dir).collect()}
     kpi = jobs.overall_late_rate(spark, small_dir).first()
-    assert report[("kpi", "late_rate_pct", None)] == pytest.approx(kpi["late_rate_pct"])
+    assert found[("kpi", "late_rate_pct", None)] == pytest.approx(kpi["late_rate_pct"])
     for r in jobs.yearly_performance(spark, small_dir).collect():
-        assert report[("trend", "late_rate_pct", str(r["order_year"]))] == pytest.approx(r["late_rate_pct"])
+        assert found[("trend", "late_rate_pct", str(r["order_year"]))] == pytest.approx(r["late_rate_pct"])
     welch = jobs.welch_t_test(spark, small_dir).first()
-    assert report[("tests", "p_value", "welch_t_test")] == pytest.approx(welch["p_value"])
+    assert found[("tests", "p_value", "welch_t_test")] == pytest.approx(welch["p_value"])
     cut = jobs.seller_pareto_cutoff(spark, small_dir).first()
-    assert report[("pareto", "sellers_for_80", None)] == cut["sellers_for_80"]
+    assert found[("pareto", "sellers_for_80", None)] == cut["sellers_for_80"]
+    for r in jobs.top_worst_states(spark, small_dir).collect():
+        assert found[("regional", "avg_delay", r["seller_state"])] == pytest.approx(r["avg_delay"])
+    for r in jobs.bad_review_impact(spark, small_dir).collect():
+        assert found[("satisfaction", "pct_of_bad_reviews", r["cohort"])] == pytest.approx(r["pct_of_bad_reviews"])
+    for name, statistic in (("student_t_test", "t_statistic"), ("chi_square_test", "statistic"), ("one_way_anova", "f_statistic")):
+        test = getattr(jobs, name)(spark, small_dir).first()
+        assert found[("tests", statistic, name)] == pytest.approx(test[statistic])
+    gap, dispatch = jobs.satisfaction_gap(spark, small_dir).first(), jobs.dispatch_latency(spark, small_dir).first()
+    assert found[("satisfaction", "gap_pct", None)] == pytest.approx(gap["gap_pct"])
+    assert found[("dispatch", "share_late_over_48h_pct", None)] == pytest.approx(dispatch["share_late_over_48h_pct"])
+    for r in jobs.regional_risk_index(spark, small_dir).where("risk_rank <= 5").collect():
+        assert found[("regional", "risk_index", r["customer_state"])] == pytest.approx(r["risk_index"])
+
+
+def test_findings_report_scans_the_fact_once(spark, small_dir, tmp_path):
+    store, scanned = LayerStore(spark, str(tmp_path)), []
+
+    def stage(df, name):
+        scanned.append(df._jdf.queryExecution().optimizedPlan().toString().count("Relation ["))
+        return store.stage(df, name, "v")
+
+    result = report.findings_report(jobs.cleaned_standard(spark, small_dir), stage)
+    assert scanned == [1]
+    assert not any("fact_standard" in path for path in result.inputFiles())
 
 
 def test_fingerprint_follows_the_input_files(spark, tmp_path):

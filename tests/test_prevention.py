@@ -51,6 +51,13 @@ def test_alerts_use_nothing_that_happened_later(spark):
     assert all(with_later[k] == pytest.approx(without[k]) for k in without)
 
 
+def test_deliveries_without_a_promise_teach_nothing(spark):
+    rows = LISTED + [past(i) for i in range(60)]
+    score = lambda more: {r.order_id: r.late_probability for r in prevention.delay_alerts(spark.createDataFrame(rows + more, MERGED), NOW).collect()}
+    with_it = score([order("unpromised", "delivered", -20, -19, -9, None)])
+    assert with_it == pytest.approx(score([]))
+
+
 def test_alerts_without_a_past(spark):
     rows = prevention.delay_alerts(spark.createDataFrame(LISTED, MERGED), NOW).collect()
     assert [r.late_probability for r in rows] == [0.5, 0.5]
