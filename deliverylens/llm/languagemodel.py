@@ -162,20 +162,25 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     known = docs.sparkSession.sparkContext.broadcast(vocabulary)
     rest = [c for c in docs.columns if c != "text"]
-    rare_type = pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64()), ("room", pa.float64())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, room, sizes = _Codes(known.value), known.value.room().tolist(), known.value.sizes
+        table, room, common = _Codes(known.value), known.value.room(), known.value.sizes.common
         for batch in batches:
-            codes, rare = [], []
+            # Rare words of all texts one after the other, and where each text's begin.
+            codes, words, times, starts = [], [], [], [0]
             for text in batch.column("text"):
                 tokens = tokens_of(text.as_py())
                 found = np.fromiter(map(table.__getitem__, tokens), np.uint16, len(tokens))
                 codes.append(found.tobytes())
-                others = Counter(tokens[i] for i in np.flatnonzero(found >= sizes.common).tolist())
-                rare.append([{"word": w, "times": n, "room": room[_shared_class(w, sizes.shared)]} for w, n in others.items()])
+                others = Counter(map(tokens.__getitem__, np.flatnonzero(found >= common).tolist()))
+                words += others
+                times += others.values()
+                starts.append(len(words))
+            rooms = room[np.fromiter(map(table.__getitem__, words), np.int64, len(words)) - common]
+            rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(times, pa.int64()), pa.array(rooms)], ["word", "times", "room"])
             yield pa.RecordBatch.from_arrays(
-                [*[batch.column(c) for c in rest], pa.array(codes, pa.binary()), pa.array(rare, rare_type)], [*rest, "codes", "rare"]
+                [*[batch.column(c) for c in rest], pa.array(codes, pa.binary()), pa.ListArray.from_arrays(pa.array(starts, pa.int32()), rare)],
+                [*rest, "codes", "rare"],
             )
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in rest)
