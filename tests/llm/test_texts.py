@@ -133,6 +133,27 @@ def test_proximity_allows_other_words_between(spark):
     assert found(1) == [1, 3]
 
 
+def test_contamination_of_empty_tables_and_other_columns(spark):
+    docs = spark.createDataFrame([(1, "one two three", 5, "x")], "doc_id long, text string, term long, words string")
+    items = spark.createDataFrame([(7, "one two", 0)], "item_id long, text string, row long")
+    hits = lambda d, i: [(r.doc_id, r.n_words, r.n_hit, r.n_items) for r in decontamination.contamination(d, i, 2).collect()]
+    assert hits(docs, items) == [(1, 3, 2, 1)]
+    assert hits(docs, items.limit(0)) == [(1, 3, 0, 0)]
+    assert hits(docs.limit(0), items) == []
+
+
+def test_contamination_is_the_same_when_no_table_is_broadcast(spark):
+    docs = spark.createDataFrame([(i, "the " * i + "quick brown fox jumps") for i in range(30)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "the quick brown fox"), (2, "the the the the the")], "item_id long, text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = decontamination.contamination(docs, items, 4).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(tuple, got)) == hits_by_brute_force(docs.collect(), items.collect(), 4)
+
+
 def greedy_pieces(word, entries):
     rest, n = [*word, "</w>"], 0
     while rest:
