@@ -13,13 +13,15 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from deliverylens.operators import approx, cleaning, hubs, hypothesis, lateness, metrics, prevention, quality, ranking, regional, risk_model
+from deliverylens.operators import (
+    approx, catalog, cleaning, comparisons, hubs, hypothesis, lateness, metrics, prevention, quality, ranking, regional, risk_model, timelines,
+)
 from deliverylens.operators.joins import geo_centroids as _geo_centroids
 from deliverylens.operators.joins import translate_categories
 from deliverylens.plans import facts, layers, marts, report
 from deliverylens.plans.store import LayerStore, input_fingerprint, is_single_file
 from deliverylens.sources import csv_files
-from deliverylens.sources.raw import ORDER_TIMESTAMPS, read_table, schema_of, table_path
+from deliverylens.sources.raw import ORDER_TIMESTAMPS, RAW_SCHEMAS, read_table, schema_of, table_path
 from deliverylens.streaming import running_kpis
 
 
@@ -689,3 +691,45 @@ def consolidation_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
     store = LayerStore(spark)
     fact, version = layers.fact_version(spark, data_dir, store)
     return hubs.consolidation_hubs(store.read(fact), lambda df, name: store.stage(df, name, version))
+
+
+# --- comparisons, timelines and the tables themselves ------------------------------------
+
+def _typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.parse_timestamps(read_table(spark, data_dir, "shop_orders"), ORDER_TIMESTAMPS, strict=False)
+
+
+def seller_expected_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers' late rows beside those expected from others on the same routes, so that long routes and busy seasons are not held against them."""
+    return comparisons.seller_expected_lateness(_fact(spark, data_dir))
+
+
+def late_rate_rise_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the late rate changed from 2017 to 2018 because routes got worse or because sales moved to worse routes."""
+    return comparisons.late_rate_rise_by_route(_fact(spark, data_dir))
+
+
+def carrier_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in carriers' hands each day, to see whether carriers run out of capacity at peak times."""
+    return timelines.carrier_backlog(_typed_orders(spark, data_dir))
+
+
+def return_after_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether buyers come back less often after a late first delivery, by days since then."""
+    return timelines.return_after_first_delivery(
+        _fact(spark, data_dir), _typed_orders(spark, data_dir), read_table(spark, data_dir, "shop_customers")
+    )
+
+
+def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, fill, distinct values, range and commonest value of every column of the raw tables."""
+    return catalog.data_dictionary({t: read_table(spark, data_dir, t) for t in RAW_SCHEMAS})
+
+
+def city_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name for all spellings of a city among buyers, sellers and coordinates."""
+    places = {"shop_customers": "customer", "shop_sellers": "seller", "geolocation": "geolocation"}
+    return catalog.city_names([
+        read_table(spark, data_dir, t).select(F.col(f"{of}_state").alias("state"), F.col(f"{of}_city").alias("spelling"))
+        for t, of in places.items()
+    ])
