@@ -86,7 +86,8 @@ class _Search:
         ).select(*MATCH, "of.term", (F.col("start") + F.col("of.place")).alias("at"))
         # Neighbouring windows ask for the same postings: each is looked up once.
         asked = staged(others.select(*entry).distinct(), "asked-postings")
-        present = self.index.select(*entry).join(asked, entry, "left_semi")
+        # They grow with the documents, so they are merged with the index and never broadcast.
+        present = self.index.select(*entry).join(asked.hint("merge"), entry, "left_semi")
         confirmed = others.join(present, entry).groupBy(*MATCH).agg(F.count("*").alias("n")).where("n = length - 2")
         return starts.where("length <= 2").union(confirmed.select(*MATCH))
 
