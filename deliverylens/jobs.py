@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deliverylens.operators import (
-    approx, catalog, cleaning, comparisons, hubs, hypothesis, lateness, metrics, prevention, quality, ranking, regional, risk_model, timelines,
+    approx, catalog, cleaning, comparisons, hubs, hypothesis, lateness, metrics, prevention, quality, ranking, regional, risk_model, sourcing,
+    timelines,
 )
 from deliverylens.operators.joins import geo_centroids as _geo_centroids
 from deliverylens.operators.joins import translate_categories
@@ -709,6 +710,11 @@ def late_rate_rise_by_route(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.late_rate_rise_by_route(_fact(spark, data_dir))
 
 
+def nearest_seller_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's shipping distance beside that from the nearest seller of the same category, to see where local stock is missing."""
+    return sourcing.nearest_seller_distance(_fact(spark, data_dir))
+
+
 def carrier_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders in carriers' hands each day, to see whether carriers run out of capacity at peak times."""
     return timelines.carrier_backlog(_typed_orders(spark, data_dir))
