@@ -41,7 +41,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take documents as often as their source's target asks, in training order."""
-    return mixing.training_order(mixing.mix(docs, **queries.MIX))
+    return mixing.training_order(mixing.schedule(docs, **queries.MIX))
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

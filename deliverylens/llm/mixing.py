@@ -60,8 +60,8 @@ def _due(share: Column, slope: Column) -> Column:
     return F.when(share > 0, 2 * share / (rest + F.sqrt(rest * rest + 4 * slope * share))).otherwise(F.lit(0.0))
 
 
-def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, most: float = 2.0,
-        slopes: Sequence[float] = (0.0,)) -> DataFrame:
+def schedule(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, most: float = 2.0,
+             slopes: Sequence[float] = (0.0,)) -> DataFrame:
     """The rows of ``docs`` with a struct ``mix``: how often and when training takes each.
 
     Reads doc_id, text and source and keeps every column; a column that is
@@ -104,8 +104,19 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1
     )).select(*[f"`{c}`" for c in docs.columns if c != "mix"], "mix")
 
 
+def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget: float = 1.5, most: float = 2.0,
+        slopes: Sequence[float] = (0.0,)) -> DataFrame:
+    """The rows of ``schedule``, range-sorted by the moment training first takes them.
+
+    Documents that training never takes come last.
+    """
+    # Many documents can have no moment; their ids spread them over the last ranges.
+    order = [F.get("mix.positions", F.lit(0)).asc_nulls_last(), F.xxhash64("doc_id").asc()]
+    return schedule(docs, weights, budget, most, slopes).repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def training_order(mixed: DataFrame) -> DataFrame:
-    """The taken copies of a ``mix`` result as rows, range-sorted by training position."""
+    """The taken copies of a ``schedule`` or ``mix`` result as rows, range-sorted by training position."""
     columns = [F.col(f"`{c}`") for c in mixed.columns if c != "mix"]
     copies = mixed.select(*columns, F.explode("mix.positions").alias("_mix_position"))
     return copies.repartitionByRange("_mix_position").sortWithinPartitions("_mix_position").drop("_mix_position")

@@ -99,6 +99,12 @@ def test_sources_meet_their_targets(spark):
     assert mixed(spark, []).collect() == []
 
 
+def test_mixed_rows_come_in_training_order(spark):
+    rows = [(i, "w " * (i % 5), "abc"[i % 3], 1) for i in range(600)]
+    first = [r.mix.positions[0] if r.mix.positions else 2 for r in mixed(spark, rows).collect()]
+    assert len(first) == 600 and first == sorted(first)
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     docs = spark.range(4000).selectExpr("id AS doc_id", "if(id % 9 = 0, null, 'same') AS text", "1 AS shard")
     rows = sharding.assign_shards(docs, sharding.even_tree(16), sharding.even_tree(17)).collect()
