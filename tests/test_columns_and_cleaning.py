@@ -5,6 +5,7 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from deliverylens.functions import columns as C
 from deliverylens.operators import cleaning
@@ -103,6 +104,22 @@ def test_latest_review_keeps_the_undated_one(spark):
     assert len(got) == 3
 
 
+def test_marked_reviews_are_those_that_deduplication_keeps(spark):
+    df = spark.createDataFrame(
+        [("o1", 1, status, review, date, score, "2018-01-09 00:00:00")
+         for status in ("delivered", "shipped")
+         for review, date, score in [("r1", "2018-01-01 00:00:00", 5), ("r2", "2018-01-03 00:00:00", 1), ("r2", "2018-01-03 00:00:00", None)]]
+        + [("o2", 1, "delivered", "a", None, 2, None), ("o2", 1, "delivered", "b", "2018-01-03 00:00:00", 4, None), ("o3", None, "delivered", None, None, None, None)],
+        "order_id string, order_item_id int, order_status string, review_id string, review_creation_date string, "
+        "review_score int, review_answer_timestamp string",
+    )
+    for status, count in (("delivered", 3), ("shipped", 1)):
+        kept = cleaning.dedupe_latest_review(df.where(F.col("order_status") == status)).collect()
+        marked = cleaning.dedupe_latest_review(cleaning.mark_latest_review(df).where(F.col("order_status") == status))
+        assert marked.columns == df.columns and len(kept) == count
+        assert_same_rows(marked.collect(), kept)
+
+
 def test_group_median_fills_and_keeps_null_groups(spark):
     df = spark.createDataFrame(
         [("a", 1.0), ("a", None), ("a", 4.0), (None, 7.0), (None, None), ("b", None)], "st string, x double"

@@ -8,7 +8,8 @@ import pytest
 
 from deliverylens import jobs
 from deliverylens.operators import cleaning
-from deliverylens.plans import facts
+from deliverylens.plans import facts, layers
+from deliverylens.plans.store import LayerStore
 from deliverylens.sources.raw import load_raw_tables
 
 
@@ -54,6 +55,14 @@ def test_fact_chain_has_no_python_and_one_row_broadcasts_only(spark, small_dir,
     assert re.search(r"Window[^\n]*\n?[^\n]*order_id", plan)
 
 
+def test_facts_are_built_from_the_written_merged_rows_without_shuffling_them(spark, small_dir, tmp_path, capsys):
+    store = LayerStore(spark, str(tmp_path))
+    merged = store.read(layers.merged_layer(spark, small_dir, store))
+    for chain in (facts.standard_fact, facts.imputed_fact):
+        plan = plan_of(chain(merged), capsys)
+        assert "Window" not in plan and "hashpartitioning(order_id" not in plan
+
+
 def test_fact_does_not_depend_on_partitioning_or_time_zone(spark, small_dir):
     from helpers import assert_same_rows
 
