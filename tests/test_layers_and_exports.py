@@ -157,6 +157,15 @@ def test_upsert_equals_full_rebuild(spark, odd_dir, tmp_path):
     assert_same_rows(fact.collect(), expected)
 
 
+def test_written_layers_are_stored_densely(spark, tmp_path):
+    store = LayerStore(spark, str(tmp_path))
+    rows = spark.range(5000).selectExpr("md5(string(id)) AS order_id")
+    layer = store.write(rows, "ids", "v1")
+    assert store.read(layer).count() == 5000
+    # 32 hexadecimal digits hold 16 bytes.
+    assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < 5000 * 24
+
+
 def test_approx_trim_quantile_within_rank_error(spark, medium_dir):
     merged = jobs.merged_orders(spark, medium_dir)
     items = cleaning.dedupe_latest_review(cleaning.add_lead_times(facts.delivered_rows(merged)))
