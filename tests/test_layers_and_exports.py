@@ -166,6 +166,15 @@ def test_written_layers_are_stored_densely(spark, tmp_path):
     assert sum(f.stat().st_size for f in tmp_path.rglob("*.parquet") if f.is_file()) < 5000 * 24
 
 
+def test_upsert_keeps_one_marked_review_per_item(spark, odd_dir, tmp_path):
+    stored, deltas = split({t: read_table(spark, odd_dir, t) for t in RAW_TABLES})
+    keeper = incremental.FactKeeper(LayerStore(spark, str(tmp_path / "store")), parts=4)
+    keeper.start("t1", stored)
+    merged = keeper.merged.read(keeper.upsert("t1", stored, deltas))
+    marks = merged.groupBy("order_id", "order_item_id", "order_status").agg(F.count_if(cleaning.LATEST_REVIEW).alias("n"))
+    assert marks.count() > 0 and marks.where("n <> 1").count() == 0
+
+
 def test_approx_trim_quantile_within_rank_error(spark, medium_dir):
     merged = jobs.merged_orders(spark, medium_dir)
     items = cleaning.dedupe_latest_review(cleaning.add_lead_times(facts.delivered_rows(merged)))
