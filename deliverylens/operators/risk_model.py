@@ -7,11 +7,16 @@ and weekday, distance, same-state route, states, price, freight, weight and
 volume, and the item count of the order), so the model can score open
 orders.  Training is Spark ML logistic regression on the whole delivered
 fact; classes are re-weighted because late rows are rare.
+
+Every stage of the model reads the training rows anew.  Callers with a shared
+folder pass a ``keep`` callback that writes them once, so that the items of
+each order are brought together once and not for every reading.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import Pipeline, PipelineModel
@@ -31,31 +36,42 @@ NUMERIC_FEATURES = [
 CATEGORICAL_FEATURES = ["seller_state", "customer_state"]
 OPEN_STATUSES = ["created", "approved", "invoiced", "processing", "shipped"]
 
+Keep = Callable[[DataFrame], DataFrame]
+
+
+def _not_kept(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 def risk_features(rows: DataFrame) -> DataFrame:
     """Traits known at purchase time, from typed fact-like rows."""
-    per_order = Window.partitionBy("order_id")
-    return rows.withColumns(
+    traits = rows.withColumns(
         {
             "purchase_month": F.month("order_purchase_timestamp").cast("double"),
             "purchase_weekday": F.dayofweek("order_purchase_timestamp").cast("double"),
             "distance_km": haversine_km("customer_lat", "customer_lng", "seller_lat", "seller_lng"),
             "same_state": (F.col("seller_state") == F.col("customer_state")).cast("double"),
             "product_volume_cm3": F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm"),
-            "items_in_order": F.count(F.lit(1)).over(per_order).cast("double"),
             "estimated_delivery_days": F.col("estimated_delivery_days").cast("double"),
         }
     )
+    # Counted last, so that finished traits are shuffled and not the columns they come from.
+    return traits.withColumn("items_in_order", F.count(F.lit(1)).over(Window.partitionBy("order_id")).cast("double"))
+
 
+def training_rows(fact: DataFrame, seed: int = 42) -> DataFrame:
+    """What the model reads of each delivered item: traits, label and class weight.
 
-def training_rows(fact: DataFrame) -> DataFrame:
+    ``split`` deals the orders into 1,000 groups by a hash, so that whole orders can be held out.
+    """
     late = F.col("is_late").cast("double")
     rate = fact.agg(F.avg(late).alias("_rate"))
-    weighted = fact.crossJoin(F.broadcast(rate)).withColumn(
-        "weight",
-        F.when(F.col("is_late"), 0.5 / F.col("_rate")).otherwise(0.5 / (1 - F.col("_rate"))),
+    return risk_features(fact).crossJoin(F.broadcast(rate)).select(
+        *NUMERIC_FEATURES, *CATEGORICAL_FEATURES,
+        late.alias("label"),
+        F.when(F.col("is_late"), 0.5 / F.col("_rate")).otherwise(0.5 / (1 - F.col("_rate"))).alias("weight"),
+        (F.abs(F.xxhash64(F.col("order_id"), F.lit(seed))) % 1000).alias("split"),
     )
-    return risk_features(weighted).withColumn("label", late)
 
 
 def open_rows(merged: DataFrame) -> DataFrame:
@@ -124,18 +140,17 @@ def fit(train: DataFrame, model_path: str | None = None) -> PipelineModel:
 
 def holdout_auc(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> float:
     """Area under the ROC curve on held-out delivered rows, split by order."""
-    rows = training_rows(fact)
-    bucket = F.abs(F.xxhash64(F.col("order_id"), F.lit(seed))) % 1000
-    train = rows.where(bucket >= int(test_fraction * 1000))
-    test = rows.where(bucket < int(test_fraction * 1000))
+    rows = training_rows(fact, seed)
+    train = rows.where(F.col("split") >= int(test_fraction * 1000))
+    test = rows.where(F.col("split") < int(test_fraction * 1000))
     scored = fit(train).transform(test)
     return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(scored)
 
 
 def score_open_orders(fact: DataFrame, merged: DataFrame, threshold: float = 0.5,
-                      model_path: str | None = None) -> DataFrame:
+                      model_path: str | None = None, keep: Keep = _not_kept) -> DataFrame:
     """Late probability for each item of an open order."""
-    model = fit(training_rows(fact), model_path)
+    model = fit(keep(training_rows(fact)), model_path)
     scored = model.transform(open_rows(merged))
     prob = vector_to_array(F.col("probability"))[1]
     return scored.select(
@@ -146,14 +161,13 @@ def score_open_orders(fact: DataFrame, merged: DataFrame, threshold: float = 0.5
 
 
 def holdout_report(fact: DataFrame, test_fraction: float = 0.2, seed: int = 42, threshold: float = 0.5,
-                   model_path: str | None = None) -> DataFrame:
+                   model_path: str | None = None, keep: Keep = _not_kept) -> DataFrame:
     """Quality of the risk model on delivered orders held out from training
     (split by a hash of the order id): area under the ROC and PR curves, and
     precision and recall at the scoring threshold."""
-    rows = training_rows(fact)
-    bucket = F.abs(F.xxhash64(F.col("order_id"), F.lit(seed))) % 1000
+    rows = keep(training_rows(fact, seed))
     cut = int(test_fraction * 1000)
-    train, test = rows.where(bucket >= cut), rows.where(bucket < cut)
+    train, test = rows.where(F.col("split") >= cut), rows.where(F.col("split") < cut)
     scored = fit(train, model_path).transform(test).withColumn(
         "_hit", vector_to_array(F.col("probability"))[1] >= threshold
     )

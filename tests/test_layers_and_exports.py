@@ -218,6 +218,23 @@ def test_risk_model_beats_chance_on_held_out_orders(spark, medium_dir):
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
 
 
+def test_risk_models_share_rows_that_are_written_once(spark, small_dir):
+    from deliverylens.operators import risk_model
+
+    fact, version = layers.fact_version(spark, small_dir)
+    report = jobs.risk_model_holdout(spark, small_dir).first()
+    kept = LayerStore(spark).completed("risk_training_rows", version)
+    assert kept.rows == fact.rows
+    rows = spark.read.parquet(kept.path)
+    assert report["test_rows"] == rows.where("split < 200").count()
+    jobs.late_delivery_risk_model(spark, small_dir).count()
+    assert len(glob.glob(os.path.dirname(kept.path.removeprefix("file:")) + "/data-*")) == 1
+    # Only finished traits cross the shuffle, not the coordinates and sizes behind them.
+    plan = risk_model.training_rows(LayerStore(spark).read(fact))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Window"):].splitlines()[1]
+    assert "distance_km" in below and "product_volume_cm3" in below
+
+
 def test_refresh_resumes_and_counts(spark, small_dir):
     first = {r["layer"]: r["rows"] for r in jobs.raw_to_marts_refresh(spark, small_dir).collect()}
     again = {r["layer"]: r["rows"] for r in jobs.raw_to_marts_refresh(spark, small_dir).collect()}
