@@ -16,13 +16,15 @@ position, unsigned 64-bit).
 from __future__ import annotations
 
 import os
+import struct
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -86,6 +88,32 @@ class Segment:
         return ids
 
 
+class Remembered(dict):
+    """Results of a function, with bounded room: those not asked for lately are forgotten.
+
+    When ``room`` entries have gathered they become the older half; what is asked
+    for again moves back from there, so frequent keys are never computed anew.
+    """
+
+    def __init__(self, compute: Callable[[str], bytes], room: int):
+        self.compute, self.room, self.older = compute, room, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self.older.get(key)
+        if found is None:
+            found = self.compute(key)
+        if len(self) >= self.room:
+            self.older = dict(self)
+            self.clear()
+        self[key] = found
+        return found
+
+
+def _is_plain(word: str) -> bool:
+    """Latin letters only, which lower-case one by one, as the tokenizer does it."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word)
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering its words.
 
@@ -100,18 +128,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = {b: letter for b, letter in byte_letters().items() if chr(b) != letter}
-        self.cached = cached
-        self.words: dict[str, bytes] = {}
-        outer = self
-
-        class Pieces(dict):
-            def __missing__(self, piece: str) -> bytes:
-                if len(self) >= outer.cached:
-                    self.clear()
-                self[piece] = ids = outer._piece(piece)
-                return ids
-
-        self.pieces = Pieces()
+        self.words = Remembered(self._ids, cached)
+        self.pieces = Remembered(self._piece, cached)
 
     def _piece(self, piece: str) -> bytes:
         """Ids of a text without spaces: a word with closing punctuation is cut there.
@@ -125,26 +143,31 @@ class WordEncoder:
         return self._word(piece)
 
     def _word(self, word: str) -> bytes:
-        # Latin letters lower-case one by one, as the tokenizer does it.
-        plain = word.isalpha() and max(word) < "\u0250" and "\u0130" not in word and unicodedata.is_normalized("NFC", word)
-        if plain:
-            word = word.lower()
-        ids = self.words.get(word)
-        if ids is None:
-            if plain:
-                found = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(self.letters))]
-            else:
-                found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            if len(self.words) >= self.cached:
-                self.words.clear()
-            self.words[word] = ids = np.array(found, "<u4").tobytes()
-        return ids
-
-    def encode(self, text: str | None) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        if not text:
-            return b""
-        return b"".join(map(self.pieces.__getitem__, text.replace("\n", " ").split(" ")))
+        return self.words[word.lower() if _is_plain(word) else word]
+
+    def _ids(self, word: str) -> bytes:
+        if _is_plain(word):
+            # ASCII letters stand for themselves in the model's alphabet of bytes.
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+            found = [t.id for t in self.model.tokenize(letters)]
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers.
+
+        Arrow numbers the different words of the texts, so each is looked up once
+        however often it occurs.
+        """
+        words = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        numbered = words.flatten().dictionary_encode()
+        known = pa.array(map(self.pieces.__getitem__, numbered.dictionary.to_pylist()), pa.large_binary())
+        # The ids of all words stand one after another in the data of the looked-up column.
+        _, ends, ids = known.take(numbered.indices).buffers()
+        bounds = np.frombuffer(ends, np.int64)[words.offsets.to_numpy()].tolist()
+        for start, end in zip(bounds, bounds[1:]):
+            yield ids[start:end].to_pybytes()
 
 
 @lru_cache(maxsize=1)
@@ -153,6 +176,17 @@ def _encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
+def _encode_column(encoder: WordEncoder, texts: pa.Array, most_bytes: int = 8 << 20) -> Iterator[bytes]:
+    """Ids of each text, encoding neighbours together while they have fewer than ``most_bytes``."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(texts):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + most_bytes)))
+        yield from encoder.encode(texts[start:stop])
+        start = stop
+
+
 def _encode_segments(path: str, end_id: int, segment_ids: int):
     closing = np.array([end_id], "<u4").tobytes()
 
@@ -168,9 +202,9 @@ def _encode_segments(path: str, end_id: int, segment_ids: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, seq, size, doc_ids, ids = _encoder(path), 0, 0, [], []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for doc_id, found in zip(batch.column(0), _encode_column(encoder, batch.column(1))):
                 doc_ids.append(doc_id.as_py())
-                ids.append(encoder.encode(text.as_py()) + closing)
+                ids.append(found + closing)
                 size += len(ids[-1]) // 4
                 if size >= segment_ids:
                     yield segment(seq, doc_ids, ids)

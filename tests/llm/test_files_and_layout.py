@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,6 +27,23 @@ def test_any_id_is_read_without_the_others():
         assert segment.run(a, b).tolist() == ids[a:b].tolist()
 
 
+def test_frequent_words_are_encoded_once_however_many_rare_ones_pass():
+    asked = []
+    ids = tokenids.Remembered(lambda word: asked.append(word) or word.encode(), room=4)
+    for rare in range(50):
+        assert ids["the"] == b"the" and ids[str(rare)] == str(rare).encode()
+    assert asked.count("the") == 1 and len(ids) + len(ids.older) <= 8
+
+
+def test_texts_encoded_together_keep_their_own_ids():
+    encoder = tokenids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = pa.array(["one  two\nthree", None, "", "Two, one.", "été " * 5, "one"])
+    alone = [next(encoder.encode(texts[i:i + 1])) for i in range(len(texts))]
+    assert alone[1] == alone[2] == b"" and alone[5] == alone[0][:len(alone[5])] != b""
+    for most_bytes in (1, 12, 1000):
+        assert list(tokenids._encode_column(encoder, texts, most_bytes)) == alone
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, tmp_path):
     from tokenizers import Tokenizer
 
