@@ -114,11 +114,16 @@ def _is_plain(word: str) -> bool:
     return word.isalpha() and (word.isascii() or max(word) < "\u0250" and "\u0130" not in word)
 
 
+def _lower_plain(word: str) -> str:
+    return word.lower() if _is_plain(word) else word
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, remembering its words.
 
     Only the tokenizer's own results are used.  Plain words go straight to its
-    model, everything else through the whole tokenizer.
+    model, everything else through the whole tokenizer.  One memory serves whole
+    pieces of text and the words cut out of them, so no word is kept twice.
     """
 
     def __init__(self, path: str, cached: int = 400_000):
@@ -128,7 +133,6 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = {b: letter for b, letter in byte_letters().items() if chr(b) != letter}
-        self.words = Remembered(self._ids, cached)
         self.pieces = Remembered(self._piece, cached)
 
     def _piece(self, piece: str) -> bytes:
@@ -139,11 +143,9 @@ class WordEncoder:
         """
         word = piece.rstrip(".,;:!?")
         if len(word) < len(piece) and word and unicodedata.normalize("NFC", word[-1]).lower()[-1].isalpha():
-            return self._word(word) + self._word(piece[len(word):])
-        return self._word(piece)
-
-    def _word(self, word: str) -> bytes:
-        return self.words[word.lower() if _is_plain(word) else word]
+            return self.pieces[_lower_plain(word)] + self.pieces[piece[len(word):]]
+        lower = _lower_plain(piece)
+        return self._ids(piece) if lower == piece else self.pieces[lower]
 
     def _ids(self, word: str) -> bytes:
         if _is_plain(word):
@@ -211,6 +213,8 @@ def _encode_segments(path: str, end_id: int, segment_ids: int):
                     seq, size, doc_ids, ids = seq + 1, 0, [], []
         if ids:
             yield segment(seq, doc_ids, ids)
+        # The worker lives on for other work; Arrow would hold on to the room of the texts.
+        pa.default_memory_pool().release_unused()
 
     return run
 

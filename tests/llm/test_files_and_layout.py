@@ -44,6 +44,13 @@ def test_texts_encoded_together_keep_their_own_ids():
         assert list(tokenids._encode_column(encoder, texts, most_bytes)) == alone
 
 
+def test_a_word_takes_room_once_however_it_is_met():
+    encoder = tokenids.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    list(encoder.encode(pa.array(["one two three", "two. one"])))
+    memories = [m for m in vars(encoder).values() if isinstance(m, tokenids.Remembered)]
+    assert sorted(word for m in memories for word in [*m, *m.older]) == [".", "one", "three", "two", "two."]
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, tmp_path):
     from tokenizers import Tokenizer
 
